@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from barforge.plans import ticks
+from barforge.plans import serving, ticks
 
 JOBS = {
     "decode_envelope": ticks.decode_envelope,
@@ -21,3 +21,26 @@ JOBS = {
     "encode_messages": ticks.encode_messages,
     "ticks_roundtrip": ticks.ticks_roundtrip,
 }
+
+JOBS.update({
+    "bars_roundtrip": serving.bars_roundtrip,
+    "forecasts_roundtrip": serving.forecasts_roundtrip,
+    "known_symbols": serving.known_symbols,
+    "rejected_symbols": serving.rejected_symbols,
+    "feed_status": serving.feed_status,
+    "bar_view": serving.bar_view,
+    "forecast_view": serving.forecast_view,
+    "recent_bars": serving.recent_bars,
+    "recent_forecasts": serving.recent_forecasts,
+    "ordered_bars": serving.ordered_bars,
+    "latest_close": serving.latest_close,
+    "latest_forecast": serving.latest_forecast,
+    "symbol_snapshot": serving.symbol_snapshot,
+    "watchlist_rows": serving.watchlist_rows,
+    "forecast_timeline": serving.forecast_timeline,
+    "chart_series": serving.chart_series,
+    "summary_lines": serving.summary_lines,
+    "dashboard_refresh": serving.dashboard_refresh,
+    "bar_table_merge": serving.bar_table_merge,
+    "forecast_table_merge": serving.forecast_table_merge,
+})
