@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barforge.operators.symbols import bounded_broadcast, watch_symbols
+from barforge.operators.symbols import watch_side
 
 
 def route_known(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -13,7 +13,7 @@ def route_known(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
 
     Null and empty symbols never match; every revision is kept.
     """
-    watch = bounded_broadcast(watch_symbols(watchlist).select(F.col("symbol").alias("_w")))
+    watch = watch_side(watchlist).select(F.col("symbol").alias("_w"))
     cols = [F.upper("symbol").alias("symbol") if c == "symbol" else F.col(c) for c in rows.columns]
     return (rows.join(watch, F.upper(rows["symbol"]) == watch["_w"], "left_semi").select(*cols))
 
@@ -24,7 +24,7 @@ def rejected_records(records: DataFrame, watchlist: DataFrame) -> DataFrame:
     reason: ``not_json`` (null or not a JSON object), ``missing`` (no symbol),
     ``empty`` (empty symbol) or ``unknown`` (not on the watchlist).
     """
-    watch = bounded_broadcast(watch_symbols(watchlist).select(F.col("symbol").alias("_w")))
+    watch = watch_side(watchlist).select(F.col("symbol").alias("_w"))
     joined = records.join(watch, F.upper(records["symbol"]) == watch["_w"], "left")
     reason = (F.when(~F.col("is_object"), F.lit("not_json"))
               .when(F.col("symbol").isNull(), F.lit("missing"))

@@ -30,3 +30,14 @@ def watch_symbols(watchlist: DataFrame) -> DataFrame:
             .select(F.upper("symbol").alias("symbol"), "list_pos")
             .where(F.col("symbol").isNotNull() & (F.col("symbol") != ""))
             .groupBy("symbol").agg(F.min("list_pos").alias("list_pos")))
+
+
+def watch_side(watchlist: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Watched symbols as a join side: broadcast when the list is within the bound.
+
+    The bound is checked on the raw list (at most ``max_rows + 1`` rows read,
+    no shuffle); the distinct symbols can only be fewer.
+    """
+    symbols = watch_symbols(watchlist)
+    n = watchlist.limit(max_rows + 1).count()
+    return F.broadcast(symbols) if n <= max_rows else symbols

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from barforge import schemas
 from barforge.functions.json import STRICT_NUMBERS, as_text, is_json_object, parse_flat
 from barforge.functions.timecols import millis_to_ts, ts_to_millis
-from barforge.operators.symbols import bounded_broadcast
+from barforge.operators.symbols import MAX_BROADCAST_ROWS
 from barforge.sources.topics import distinct_records
 
 # Fields a tick must carry to be valid, in the order rejects report them.
@@ -108,9 +108,11 @@ def select_symbols(ticks: DataFrame, symbols: DataFrame, symbol_col: str = "symb
     de-duplicated and, when its size is within the broadcast bound, joined as
     the broadcast side of a semi join.
     """
+    n = symbols.limit(MAX_BROADCAST_ROWS + 1).count()
     wanted = (symbols.select(F.upper(F.col(symbol_col)).alias("_sym"))
               .where(F.col("_sym").isNotNull() & (F.col("_sym") != "")).distinct())
-    wanted = bounded_broadcast(wanted)
+    if n <= MAX_BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
     return ticks.join(wanted, F.upper(ticks["symbol"]) == wanted["_sym"], "left_semi")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from barforge.plans import serving, ticks
+from barforge.plans import forecasts, frames, serving, ticks
 
 JOBS = {
     "decode_envelope": ticks.decode_envelope,
@@ -17,7 +17,6 @@ JOBS = {
     "rolling_history": ticks.rolling_history,
     "rolling_features": ticks.rolling_features,
     "rolling_features_1m": ticks.rolling_features_1m,
-    "rolling_features_12h": ticks.rolling_features_12h,
     "encode_messages": ticks.encode_messages,
     "ticks_roundtrip": ticks.ticks_roundtrip,
 }
@@ -44,3 +43,20 @@ JOBS.update({
     "bar_table_merge": serving.bar_table_merge,
     "forecast_table_merge": serving.forecast_table_merge,
 })
+
+JOBS.update({
+    "normalize_trades": frames.normalize_trades,
+    "ingest_trade_frames": frames.ingest_trade_frames,
+    "backfill_bars_from_frames": frames.backfill_bars_from_frames,
+})
+
+JOBS.update({
+    "forecast_drift": forecasts.forecast_drift,
+    "forecast_ar1": forecasts.forecast_ar1,
+    "forecast_diff_order": forecasts.forecast_diff_order,
+    "forecast_guards": forecasts.forecast_guards,
+    "forecast_auto": forecasts.forecast_auto,
+    "forecast_model_choice": forecasts.forecast_model_choice,
+    "forecast_fixed_order": forecasts.forecast_fixed_order,
+    "latest_window_forecast": forecasts.latest_window_forecast,
+})

@@ -97,11 +97,6 @@ def rolling_features_1m(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_ops.rolling_features(_bars(spark, tables_dir, 60), WINDOW_BARS, 60)
 
 
-def rolling_features_12h(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """30-bar features over twelve-hour bars (the smallest datasets' smoke job)."""
-    return feature_ops.rolling_features(_bars(spark, tables_dir, 43200), WINDOW_BARS, 43200)
-
-
 def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-second bars as keyed JSON messages (key = symbol, value = the row)."""
     from barforge.operators.messages import encode_bars
