@@ -61,3 +61,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def ship_by_value() -> None:
+    """Send this package's code with each Python task instead of importing it there.
+
+    Python UDFs and state functions defined here then run on workers that
+    have only NumPy, pandas and PyArrow, with no installed copy of the package.
+    """
+    import barforge
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(barforge)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barforge.config import HORIZON, MIN_HISTORY
+from barforge.config import HORIZON, MIN_HISTORY, ship_by_value
 from barforge.operators import arima
 
 NAN = float("nan")
@@ -175,16 +175,6 @@ def fit_batch(series: pd.Series, horizon: int, min_history: int, order=None,
     return pd.DataFrame(out)
 
 
-def ship_by_value() -> None:
-    """Send this package's code with each Python task instead of importing it there.
-
-    Workers then need only NumPy and pandas, not an installed copy of the package.
-    """
-    import barforge
-    from pyspark import cloudpickle
-    cloudpickle.register_pickle_by_value(barforge)
-
-
 def arima_fit(x: Column, horizon: int = HORIZON, min_history: int = MIN_HISTORY,
               order: tuple[int, int, int] | None = None, with_constant: bool = True) -> Column:
     """Struct column (forecast, p, d, q, constant, aic, status) of an ARIMA fit per row.

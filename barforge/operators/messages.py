@@ -58,20 +58,22 @@ def encode_forecasts(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("symbol").alias("key"), F.to_json(F.struct(*cols)).alias("value"))
 
 
-def decode_bar_messages(messages: DataFrame) -> DataFrame:
+def decode_bar_messages(messages: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Bar messages as typed bar rows, one per record whose value is a JSON object.
 
     Revisions of one bar stay separate rows.  Prices must be JSON numbers.
+    ``deduplicate=False`` skips removing capture copies (a broker stream
+    delivers each offset once).
     """
     text = as_text("value")
     base = messages.select(*ENVELOPE_OUT, text.alias("_text")).where(is_json_object(F.col("_text")))
     flat = parse_flat(base, F.col("_text"), _BAR_TEXT, ENVELOPE_OUT, STRICT_NUMBERS)
     out = flat.select(*ENVELOPE_OUT, "symbol", _instant("event_ts").alias("event_ts"),
                       "open", "high", "low", "close", "vol")
-    return distinct_records(out)
+    return distinct_records(out) if deduplicate else out
 
 
-def decode_forecast_messages(messages: DataFrame) -> DataFrame:
+def decode_forecast_messages(messages: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Forecast messages as typed rows; the text "NaN" inside arrays is NaN."""
     text = as_text("value")
     base = messages.select(*ENVELOPE_OUT, text.alias("_text")).where(is_json_object(F.col("_text")))
@@ -80,7 +82,7 @@ def decode_forecast_messages(messages: DataFrame) -> DataFrame:
                       _instant("event_ts").alias("event_ts"),
                       _instant("window_end_time").alias("window_end_time"),
                       "past_30", "sma_30", "vol_30", "forecast", "bar_duration_seconds")
-    return distinct_records(out)
+    return distinct_records(out) if deduplicate else out
 
 
 def message_symbols(messages: DataFrame) -> DataFrame:
