@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from barforge.plans import forecasts, frames, serving, ticks
+from barforge.plans import forecasts, frames, serving, streams, ticks
 
 JOBS = {
     "decode_envelope": ticks.decode_envelope,
@@ -60,3 +60,17 @@ JOBS.update({
     "forecast_fixed_order": forecasts.forecast_fixed_order,
     "latest_window_forecast": forecasts.latest_window_forecast,
 })
+
+JOBS.update({
+    "stream_ticks": streams.stream_ticks,
+    "stream_bars": streams.stream_bars,
+    "stream_bars_update": streams.stream_bars_update,
+    "stream_late_ticks": streams.stream_late_ticks,
+    "stream_features": streams.stream_features,
+    "stream_restart": streams.stream_restart,
+    "stream_ingest_frames": streams.stream_ingest_frames,
+    "tick_hub_stream": streams.tick_hub_stream,
+    "stream_recent_bars": streams.stream_recent_bars,
+    "stream_recent_forecasts": streams.stream_recent_forecasts,
+    "stream_watchlist": streams.stream_watchlist,
+})
