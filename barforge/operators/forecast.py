@@ -99,7 +99,8 @@ def kpss_level(y: Column) -> Column:
         F.sequence(F.lit(1), F.greatest(lags, F.lit(1))), F.lit(0.0),
         lambda acc, k: acc + F.when(k <= lags, (1 - k / (lags + 1)) * autocov(k)).otherwise(0.0))
     s2 = _sum(F.transform(e, lambda v: v * v)) / m + F.lit(2.0) / m * long_run
-    return partial / (m * m * s2)
+    # A constant series has s2 = 0: its statistic is null rather than an error.
+    return F.try_divide(partial, m * m * s2)
 
 
 def with_diff_order(df: DataFrame, col: str) -> DataFrame:

@@ -13,7 +13,7 @@ from barforge.sources.topics import read_table
 
 def _frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
-    return read_table(spark, tables_dir, "exchange_msgs")
+    return read_table(spark, tables_dir, "exchange_msgs", spread_on=["frame_id"])
 
 
 def normalize_trades(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from barforge.operators import messages as msg_ops
 from barforge.operators import routing
 from barforge.operators import serving as srv
 from barforge.operators.symbols import watch_symbols
-from barforge.sources.topics import read_table
+from barforge.sources.topics import RECORD_ID, read_table
 
 BAR_ROW = ["partition", "offset", "timestamp", "symbol", "event_ts", "open", "high", "low",
            "close", "vol"]
@@ -21,12 +21,12 @@ FORECAST_ROW = ["partition", "offset", "timestamp", "symbol", "event_ts", "windo
 
 def _decoded_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
-    return msg_ops.decode_bar_messages(read_table(spark, tables_dir, "bar_msgs"))
+    return msg_ops.decode_bar_messages(read_table(spark, tables_dir, "bar_msgs", spread_on=RECORD_ID))
 
 
 def _decoded_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
-    return msg_ops.decode_forecast_messages(read_table(spark, tables_dir, "forecast_msgs"))
+    return msg_ops.decode_forecast_messages(read_table(spark, tables_dir, "forecast_msgs", spread_on=RECORD_ID))
 
 
 def _watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,8 +57,8 @@ def _routed_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bar and forecast records whose symbol is missing, empty or not watched."""
     prepare_session(spark)
-    records = (msg_ops.message_symbols(read_table(spark, tables_dir, "bar_msgs"))
-               .unionByName(msg_ops.message_symbols(read_table(spark, tables_dir, "forecast_msgs"))))
+    records = (msg_ops.message_symbols(read_table(spark, tables_dir, "bar_msgs", spread_on=RECORD_ID))
+               .unionByName(msg_ops.message_symbols(read_table(spark, tables_dir, "forecast_msgs", spread_on=RECORD_ID))))
     return routing.rejected_records(records, _watchlist(spark, tables_dir))
 
 

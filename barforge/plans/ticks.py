@@ -10,7 +10,7 @@ from barforge.operators import bars as bar_ops
 from barforge.operators import features as feature_ops
 from barforge.operators import ticks as tick_ops
 from barforge.sources.topics import decode_envelope as decode_ops
-from barforge.sources.topics import distinct_records, read_table, read_topic, write_topic
+from barforge.sources.topics import RECORD_ID, distinct_records, read_table, write_topic
 
 TICK_COLUMNS = ["partition", "offset", "symbol", "price", "quantity", "trade_time", "trade_id",
                 "is_buyer_maker", "event_ts", "ingest_ts"]
@@ -18,7 +18,7 @@ TICK_COLUMNS = ["partition", "offset", "symbol", "price", "quantity", "trade_tim
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
-    return read_table(spark, tables_dir, "tick_msgs")
+    return read_table(spark, tables_dir, "tick_msgs", spread_on=RECORD_ID)
 
 
 def decode_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:

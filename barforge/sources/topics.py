@@ -17,9 +17,21 @@ from barforge import schemas
 RECORD_ID = ["topic", "partition", "offset"]
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One stored table of a dataset folder (``<dir>/<name>.parquet``)."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_on: list[str] | None = None,
+               ) -> DataFrame:
+    """One stored table of a dataset folder (``<dir>/<name>.parquet``).
+
+    With ``spread_on``, a table whose scan has fewer splits than the cluster
+    has cores (a file of few row groups) is hash-partitioned on those columns
+    across all cores, so that CPU-heavy parsing does not run in a couple of
+    tasks; a large table keeps its scan splits and no shuffle is added.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    if spread_on:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, *spread_on)
+    return df
 
 
 def read_topic(spark: SparkSession, path: str | None = None, *, kafka: dict | None = None,
