@@ -31,6 +31,7 @@ MAX_Q = 5
 MAX_ORDER = 5              # largest p + q considered by the search
 CONST_TOL = 1e-9           # relative range below which a series counts as constant
 LM_ITERATIONS = 25
+CONVERGED = 1e-10          # relative SSE gain below which a row stops iterating
 ROOT_LIMIT = 0.9999        # largest modulus of AR / MA companion eigenvalues accepted
 
 
@@ -121,31 +122,45 @@ def _unpack(params: np.ndarray, p: int, q: int, const: bool):
 
 
 def _residuals(w, params, p, q, const, jac: bool):
-    """CSS residuals e (N, m) (zero before t = p) and optionally de/dparams (N, k, m)."""
+    """CSS residuals e (N, m) (zero before t = p) and optionally de/dparams (N, k, m).
+
+    The AR part is linear in the data and computed for all t at once; only
+    the MA recursion e_t = u_t - sum_j theta_j e_{t-j} runs step by step.
+    """
     n, m = w.shape
     c, phi, theta = _unpack(params, p, q, const)
     k = params.shape[1]
+    u = np.zeros((n, m))
+    u[:, p:] = w[:, p:] - c[:, None]
+    for i in range(p):
+        u[:, p:] -= phi[:, i:i + 1] * w[:, p - 1 - i:m - 1 - i]
     e = np.zeros((n, m))
-    de = np.zeros((n, k, m)) if jac else None
-    for t in range(p, m):
-        pred = c.copy()
+    de = None
+    if jac:
+        off = int(const)
+        # Gradient of u_t: -1 for the constant, -w_{t-i} for phi_i.
+        base = np.zeros((n, k, m))
+        if const:
+            base[:, 0, p:] = -1.0
         for i in range(p):
-            pred += phi[:, i] * w[:, t - 1 - i]
-        for j in range(q):
-            if t - 1 - j >= 0:
-                pred += theta[:, j] * e[:, t - 1 - j]
-        e[:, t] = w[:, t] - pred
+            base[:, off + i, p:] = -w[:, p - 1 - i:m - 1 - i]
+        de = np.zeros((n, k, m))
+    if q == 0:
+        e[:, p:] = u[:, p:]
         if jac:
-            g = np.zeros((n, k))
-            if const:
-                g[:, 0] = -1.0
-            off = int(const)
-            for i in range(p):
-                g[:, off + i] = -w[:, t - 1 - i]
-            for j in range(q):
-                if t - 1 - j >= 0:
-                    g[:, off + p + j] -= e[:, t - 1 - j]
-                    g -= theta[:, j:j + 1] * de[:, :, t - 1 - j]
+            de = base
+        return e, de
+    off = int(const) + p
+    for t in range(p, m):
+        et = u[:, t].copy()
+        for j in range(min(q, t)):
+            et -= theta[:, j] * e[:, t - 1 - j]
+        e[:, t] = et
+        if jac:
+            g = base[:, :, t].copy()
+            for j in range(min(q, t)):
+                g[:, off + j] -= e[:, t - 1 - j]
+                g -= theta[:, j:j + 1] * de[:, :, t - 1 - j]
             de[:, :, t] = g
     return e, de
 
@@ -172,6 +187,70 @@ def _admissible(params: np.ndarray, p: int, q: int, const: bool) -> np.ndarray:
     return (_max_root(phi, 1.0) < ROOT_LIMIT) & (_max_root(theta, -1.0) < ROOT_LIMIT)
 
 
+def _ar_least_squares(w: np.ndarray, p: int, const: bool, t0: int) -> np.ndarray:
+    """Exact conditional-least-squares AR(p) fit (residuals are linear in the parameters)."""
+    n, m = w.shape
+    cols = [_lagged(w, p, t0)]
+    if const:
+        cols.insert(0, np.ones((n, m - t0, 1)))
+    beta = _batched_ols(np.concatenate(cols, axis=2), w[:, t0:])
+    return np.where(np.isfinite(beta), beta, 0.0)
+
+
+def _lm_refine(w, params, p, q, const, t0):
+    """Levenberg-Marquardt on the CSS objective, every accepted step admissible.
+
+    A row stops (is frozen) once an accepted step gains less than
+    ``CONVERGED`` relative SSE, once its damping has grown past 1e8 (repeated
+    rejected steps), or after at most ``LM_ITERATIONS`` iterations;
+    work is done only for rows still moving.  Freezing depends on the row's
+    own path alone, so each row's result is independent of its batch.
+    """
+    n, m = w.shape
+    k = params.shape[1]
+    e, de = _residuals(w, params, p, q, const, jac=True)
+    sse = (e[:, t0:] ** 2).sum(axis=1)
+    lam = np.full(n, 1e-3)
+    active = np.arange(n)
+    for _ in range(LM_ITERATIONS):
+        if not len(active):
+            break
+        J = de[active][:, :, t0:]
+        r = e[active][:, t0:]
+        jtj = np.einsum("nkt,nlt->nkl", J, J)
+        jtr = np.einsum("nkt,nt->nk", J, r)
+        diag = np.einsum("nkk->nk", jtj)
+        a = jtj + (lam[active][:, None] * (diag + 1e-12))[:, :, None] * np.eye(k)[None]
+        good = np.isfinite(a).all(axis=(1, 2)) & np.isfinite(jtr).all(axis=1)
+        step = np.zeros((len(active), k))
+        if good.any():
+            try:
+                step[good] = -np.linalg.solve(a[good], jtr[good][..., None])[..., 0]
+            except np.linalg.LinAlgError:
+                step[good] = -np.einsum("nij,nj->ni", np.linalg.pinv(a[good]), jtr[good])
+        trial = params[active] + step
+        e2, _ = _residuals(w[active], trial, p, q, const, jac=False)
+        sse2 = (e2[:, t0:] ** 2).sum(axis=1)
+        better = np.isfinite(sse2) & (sse2 < sse[active])
+        if better.any():
+            cand = np.where(better)[0]
+            ok = _admissible(trial[cand], p, q, const)
+            better[cand[~ok]] = False
+        lam[active] = np.where(better, lam[active] * 0.3, lam[active] * 10.0)
+        if better.any():
+            loc = np.where(better)[0]
+            idx = active[loc]
+            e3, de3 = _residuals(w[idx], trial[loc], p, q, const, jac=True)
+            params[idx] = trial[loc]
+            e[idx] = e3
+            de[idx] = de3
+            gain = (sse[idx] - sse2[loc]) / np.maximum(sse[idx], 1e-300)
+            sse[idx] = sse2[loc]
+            lam[idx[gain < CONVERGED]] = np.inf
+        active = active[lam[active] <= 1e8]
+    return params, e, sse
+
+
 def fit_arma(w: np.ndarray, p: int, q: int, const: bool, t0: int):
     """Fit ARMA(p, q) (+constant) to every row of w by conditional least squares.
 
@@ -179,52 +258,33 @@ def fit_arma(w: np.ndarray, p: int, q: int, const: bool, t0: int):
     fit is not finite, not stationary or not invertible).
     """
     n, m = w.shape
-    params = _start_values(w, p, q, const)
-    k = params.shape[1]
-    # Start from a stationary, invertible point; every accepted step stays there.
-    off = int(const)
-    if p:
-        bad = _max_root(params[:, off:off + p], 1.0) >= ROOT_LIMIT
-        params[bad, off:off + p] = 0.0
-    if q:
+    if q == 0:
+        params = _ar_least_squares(w, p, const, t0) if (p or const) else np.zeros((n, 0))
+        bad = ~_admissible(params, p, q, const)
+        if bad.any():
+            # Least squares left the stationary region: refine from zero instead.
+            start = np.zeros((int(bad.sum()), params.shape[1]))
+            if const:
+                start[:, 0] = w[bad].mean(axis=1)
+            params[bad], _, _ = _lm_refine(w[bad], start, p, q, const, t0)
+        e, _ = _residuals(w, params, p, q, const, jac=False)
+        sse = (e[:, t0:] ** 2).sum(axis=1)
+    else:
+        params = _start_values(w, p, q, const)
+        # Start from a stationary, invertible point; every accepted step stays there.
+        off = int(const)
+        if p:
+            bad = _max_root(params[:, off:off + p], 1.0) >= ROOT_LIMIT
+            params[bad, off:off + p] = 0.0
         bad = _max_root(params[:, off + p:], -1.0) >= ROOT_LIMIT
         params[bad, off + p:] = 0.0
-    e, de = _residuals(w, params, p, q, const, jac=True)
-    sse = (e[:, t0:] ** 2).sum(axis=1)
-    lam = np.full(n, 1e-3)
-    if k:
-        for _ in range(LM_ITERATIONS):
-            J = de[:, :, t0:]
-            r = e[:, t0:]
-            jtj = np.einsum("nkt,nlt->nkl", J, J)
-            jtr = np.einsum("nkt,nt->nk", J, r)
-            diag = np.einsum("nkk->nk", jtj)
-            a = jtj + (lam[:, None] * (diag + 1e-12))[:, :, None] * np.eye(k)[None]
-            good = np.isfinite(a).all(axis=(1, 2)) & np.isfinite(jtr).all(axis=1)
-            step = np.zeros_like(params)
-            if good.any():
-                try:
-                    step[good] = -np.linalg.solve(a[good], jtr[good][..., None])[..., 0]
-                except np.linalg.LinAlgError:
-                    step[good] = -np.einsum("nij,nj->ni", np.linalg.pinv(a[good]), jtr[good])
-            trial = params + step
-            e2, de2 = _residuals(w, trial, p, q, const, jac=True)
-            sse2 = (e2[:, t0:] ** 2).sum(axis=1)
-            better = np.isfinite(sse2) & (sse2 < sse) & _admissible(trial, p, q, const)
-            params = np.where(better[:, None], trial, params)
-            e = np.where(better[:, None], e2, e)
-            de = np.where(better[:, None, None], de2, de)
-            sse = np.where(better, sse2, sse)
-            lam = np.where(better, lam * 0.3, lam * 10.0)
-            lam = np.clip(lam, 1e-12, 1e12)
+        params, e, sse = _lm_refine(w, params, p, q, const, t0)
+    k = params.shape[1]
     nobs = m - t0
     with np.errstate(divide="ignore", invalid="ignore"):
         sigma2 = np.maximum(sse / nobs, 1e-300)
         aic = nobs * np.log(sigma2) + 2.0 * (k + 1)
-    _, phi, theta = _unpack(params, p, q, const)
-    ok = np.isfinite(aic) & np.isfinite(params).all(axis=1)
-    ok &= _max_root(phi, 1.0) < ROOT_LIMIT
-    ok &= _max_root(theta, -1.0) < ROOT_LIMIT
+    ok = np.isfinite(aic) & np.isfinite(params).all(axis=1) & _admissible(params, p, q, const)
     return params, e, np.where(ok, aic, np.inf)
 
 
@@ -270,29 +330,34 @@ def _neighbours(order, d):
     return out
 
 
-def stepwise_fit(w: np.ndarray, d: int):
+def stepwise_fit(w: np.ndarray, d: int, horizon: int):
     """Stepwise order search for every row of the differenced series w.
 
-    Returns per row: chosen (p, q, const) as arrays, AIC, and the forecast
-    kernel inputs (params and residuals are refitted for the chosen order by
-    the caller through :func:`fit_order`).
+    Starts from (2,2), (0,0), (1,0), (0,1) (and (0,0) without drift when
+    d = 1), then moves to the best neighbour (p, q +- 1, both, and toggling
+    the drift) while AIC improves.  Returns per row the chosen order
+    (p, q, const), its AIC and the forecast of the differenced series.
     """
     n, m = w.shape
     const0 = d <= 1
     t0 = min(MAX_P, max(m - 10, 0))
     best_aic = np.full(n, np.inf)
     best = [(0, 0, const0)] * n
+    forecast = np.full((n, horizon), np.nan)
     seen: list[set] = [set() for _ in range(n)]
 
     def evaluate(order, rows):
         p, q, c = order
-        _, _, aic = fit_arma(w[rows], p, q, c, t0)
-        for r, a in zip(rows, aic):
+        params, e, aic = fit_arma(w[rows], p, q, c, t0)
+        improved = aic < best_aic[rows] - 1e-12
+        for r in rows:
             seen[r].add(order)
-            if a < best_aic[r] - 1e-12:
-                best_aic[r] = a
+        if improved.any():
+            sel = rows[improved]
+            best_aic[sel] = aic[improved]
+            for r in sel:
                 best[r] = order
-        return aic
+            forecast[sel] = forecast_arma(w[sel], e[improved], params[improved], p, q, c, horizon)
 
     starts = [(2, 2, const0), (0, 0, const0), (1, 0, const0), (0, 1, const0)]
     if d == 1:
@@ -315,11 +380,11 @@ def stepwise_fit(w: np.ndarray, d: int):
         active = {r for r in active if best[r] != before[r]}
         if not active:
             break
-    return best, best_aic, t0
+    return best, best_aic, forecast
 
 
 def fit_order(w: np.ndarray, orders: list, t0: int, horizon: int) -> tuple[np.ndarray, np.ndarray]:
-    """Refit each row's chosen order and forecast; rows grouped by order."""
+    """Fit each row's given order and forecast; rows grouped by order."""
     n = w.shape[0]
     out = np.full((n, horizon), np.nan)
     aic = np.full(n, np.inf)
@@ -375,11 +440,10 @@ def auto_arima(x: np.ndarray, horizon: int, fixed: tuple | None = None,
             continue
         wf = w[fit_rows]
         if fixed is None:
-            orders, _, t0 = stepwise_fit(wf, int(dd))
+            orders, aic, fw = stepwise_fit(wf, int(dd), horizon)
         else:
-            t0 = fixed[0]
             orders = [(fixed[0], fixed[2], with_constant and dd <= 1)] * len(fit_rows)
-        fw, aic = fit_order(wf, orders, t0, horizon)
+            fw, aic = fit_order(wf, orders, fixed[0], horizon)
         fc = undifference(xs_d[fit_rows], int(dd), fw)
         good = np.isfinite(aic) & np.isfinite(fc).all(axis=1)
         target = rows[fit_rows]
