@@ -43,28 +43,47 @@ def drift(x: Column, horizon: int = HORIZON) -> Column:
 
 
 def ar1_coefficients(x: Column) -> tuple[Column, Column]:
-    """Least-squares intercept a and slope b of x_t on x_{t-1}; null when x_1..x_{n-1} are equal."""
+    """Least-squares intercept a and slope b of x_t on x_{t-1}; null when x_1..x_{n-1} are equal.
+
+    Written as one ``aggregate`` whose initial value holds the means, so
+    they are computed once per row: a column referenced inside a lambda
+    would otherwise be recomputed for every element.
+    """
     n1 = F.size(x) - 1
     z = F.slice(x, 1, n1)
     y = F.slice(x, 2, n1)
-    mz = _sum(z) / n1
-    my = _sum(y) / n1
-    sxy = _sum(F.zip_with(z, y, lambda u, v: (u - mz) * (v - my)))
-    sxx = _sum(F.transform(z, lambda u: (u - mz) * (u - mz)))
-    flat = F.array_min(z) == F.array_max(z)
-    b = F.when(~flat, sxy / sxx)
-    a = F.when(~flat, my - b * mz)
-    return a, b
+    pairs = F.zip_with(z, y, lambda u, v: F.struct(u.alias("u"), v.alias("v")))
+    init = F.struct((_sum(z) / n1).alias("mz"), (_sum(y) / n1).alias("my"),
+                    F.lit(0.0).alias("sxy"), F.lit(0.0).alias("sxx"),
+                    (F.array_min(z) == F.array_max(z)).alias("flat"))
+
+    def add(acc, pr):
+        du = pr["u"] - acc["mz"]
+        return F.struct(acc["mz"].alias("mz"), acc["my"].alias("my"),
+                        (acc["sxy"] + du * (pr["v"] - acc["my"])).alias("sxy"),
+                        (acc["sxx"] + du * du).alias("sxx"), acc["flat"].alias("flat"))
+
+    def finish(acc):
+        b = F.when(~acc["flat"], acc["sxy"] / acc["sxx"])
+        return F.struct(b.alias("b"), (acc["my"] - b * acc["mz"]).alias("a"))
+
+    fit = F.aggregate(pairs, init, add, finish)
+    return fit["a"], fit["b"]
 
 
 def ar1_path(x: Column, a: Column, b: Column, horizon: int = HORIZON) -> Column:
     """f_1 = a + b x_n, f_h = a + b f_{h-1}; NaNs when a or b is null."""
-    last = F.element_at(x, -1)
-    empty = F.array().cast("array<double>")
-    path = F.aggregate(
-        F.sequence(F.lit(1), F.lit(horizon)), empty,
-        lambda acc, h: F.concat(acc, F.array(
-            a + b * F.when(h == 1, last).otherwise(F.try_element_at(acc, h - 1)))))
+    # a, b and x_n travel in the accumulator, so they are computed once per
+    # row rather than once per step if the optimizer inlines their columns.
+    start = F.struct(F.array().cast("array<double>").alias("f"), a.alias("a"), b.alias("b"),
+                     F.element_at(x, -1).alias("prev"))
+
+    def step(acc, _):
+        nxt = acc["a"] + acc["b"] * acc["prev"]
+        return F.struct(F.concat(acc["f"], F.array(nxt)).alias("f"), acc["a"].alias("a"),
+                        acc["b"].alias("b"), nxt.alias("prev"))
+
+    path = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), start, step, lambda acc: acc["f"])
     return F.when(a.isNotNull() & b.isNotNull(), path).otherwise(_nan_forecast(horizon))
 
 
@@ -81,26 +100,36 @@ def constant(x: Column) -> Column:
 
 
 def kpss_level(y: Column) -> Column:
-    """KPSS level statistic with Bartlett weights and lag floor(3 sqrt(m) / 13)."""
+    """KPSS level statistic with Bartlett weights and lag floor(3 sqrt(m) / 13).
+
+    One ``aggregate`` pass over the positions builds the demeaned series and
+    the partial-sum terms; the mean lives in the initial value, so it is
+    computed once per row.  A constant series (s2 = 0) gives null.
+    """
     m = F.size(y)
-    mean = _sum(y) / m
-    e = F.transform(y, lambda v: v - mean)
-    partial = F.aggregate(
-        e, F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("ss")),
-        lambda acc, v: F.struct((acc["s"] + v).alias("s"),
-                                (acc["ss"] + (acc["s"] + v) * (acc["s"] + v)).alias("ss")),
-        lambda acc: acc["ss"])
-    lags = F.floor(F.lit(3.0) * F.sqrt(m) / 13).cast("int")
-
-    def autocov(k):
-        return _sum(F.zip_with(F.slice(e, k + 1, m - k), F.slice(e, 1, m - k), lambda u, v: u * v))
-
-    long_run = F.aggregate(
-        F.sequence(F.lit(1), F.greatest(lags, F.lit(1))), F.lit(0.0),
-        lambda acc, k: acc + F.when(k <= lags, (1 - k / (lags + 1)) * autocov(k)).otherwise(0.0))
-    s2 = _sum(F.transform(e, lambda v: v * v)) / m + F.lit(2.0) / m * long_run
-    # A constant series has s2 = 0: its statistic is null rather than an error.
-    return F.try_divide(partial, m * m * s2)
+    init = F.struct(y.alias("y"), (_sum(y) / m).alias("mu"), F.array().cast("array<double>").alias("e"),
+                    F.lit(0.0).alias("s"), F.lit(0.0).alias("sss"), F.lit(0.0).alias("ee"))
+
+    def add(acc, t):
+        v = F.element_at(acc["y"], t) - acc["mu"]
+        s_next = acc["s"] + v
+        return F.struct(acc["y"].alias("y"), acc["mu"].alias("mu"),
+                        F.concat(acc["e"], F.array(v)).alias("e"), s_next.alias("s"),
+                        (acc["sss"] + s_next * s_next).alias("sss"), (acc["ee"] + v * v).alias("ee"))
+
+    def finish(acc):
+        e = acc["e"]
+        n = F.size(e)
+        lags = F.floor(F.lit(3.0) * F.sqrt(n) / 13).cast("int")
+        long_run = F.aggregate(
+            F.sequence(F.lit(1), F.greatest(lags, F.lit(1))), F.lit(0.0),
+            lambda tot, k: tot + F.when(k <= lags, (1 - k / (lags + 1)) * _sum(
+                F.zip_with(F.slice(e, k + 1, n - k), F.slice(e, 1, n - k), lambda u, v: u * v))
+            ).otherwise(0.0))
+        s2 = acc["ee"] / n + F.lit(2.0) / n * long_run
+        return F.try_divide(acc["sss"], n * n * s2)
+
+    return F.aggregate(F.sequence(F.lit(1), m), init, add, finish)
 
 
 def with_diff_order(df: DataFrame, col: str) -> DataFrame:

@@ -118,8 +118,8 @@ def late_ticks(spark: SparkSession, replay: Replay, progress: DataFrame) -> Data
 
 
 def stream_late_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ticks the bar stream drops as late, with the day replayed in 48 half-hour micro-batches."""
-    replay = _replay(spark, tables_dir, "tick_msgs", slices=48)
+    """Ticks the bar stream drops as late, with the day replayed in 24 hourly micro-batches."""
+    replay = _replay(spark, tables_dir, "tick_msgs", slices=24)
     out = run_folder(spark, "stream-bars-late")
     q = run_bar_stream(spark, replay, out, "append")
     progress = progress_watermarks(spark, [q])
