@@ -6,13 +6,12 @@ window twice.  The merge keeps, per key, the values of the newest record
 counts the records merged into it.
 
 :func:`upsert_table` applies such merged rows to a Parquet table partitioned
-by day.  Only the days present in the update are read, combined and
-rewritten (dynamic partition overwrite); the combined rows are written to a
-reliable checkpoint first, which cuts the lineage so that the table can be
-overwritten while it is being read, and lets a lost executor recompute from
-the checkpoint instead of from the source.  The order key of each current row
-is stored with it, so a late, older record never replaces a newer one, and
-repeated upserts give the same table as one batch over all input.
+by day.  Only the days present in the update are read and combined; they are
+written as a new version of those days, so the table is never rewritten in
+place and nothing is deleted (compacting old versions is left to the table's
+owner).  The order key of each current row is stored with it, so a late,
+older record never replaces a newer one, and repeated upserts give the same
+table as one batch over all input.
 """
 
 from __future__ import annotations
@@ -63,24 +62,34 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def current_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path``: for every day, the rows of its latest version."""
+    versions = spark.read.parquet(path)
+    latest = versions.groupBy("day").agg(F.max("version").alias("_latest"))
+    return (versions.join(F.broadcast(latest), "day")
+            .where(F.col("version") == F.col("_latest")).drop("_latest"))
+
+
 def upsert_table(spark: SparkSession, merged: DataFrame, path: str, keys: list[str],
                  time_col: str) -> DataFrame:
-    """Apply merged rows to the day-partitioned table at ``path``; return the table.
+    """Apply merged rows to the day-partitioned, versioned table at ``path``; return the table.
 
-    The returned DataFrame drops the stored order columns and the day column.
+    The rows of every day the update touches are combined with that day's
+    current rows and written as a new version (``version=<k>/day=<d>``);
+    nothing is overwritten or deleted, so a failed upsert leaves the previous
+    versions readable and a retried one simply writes its version again.
+    The returned DataFrame drops the stored order, version and day columns.
     """
     values = [c for c in merged.columns if c not in keys + ORDER_STORED + ["revisions"]]
     update = merged.withColumn("day", F.to_date(time_col))
+    version = 0
     if _exists(spark, path):
-        current = spark.read.parquet(path)
+        current = current_table(spark, path)
+        version = (current.agg(F.max("version")).first()[0] or 0) + 1
         touched = update.select("day").distinct()
-        current = current.join(touched, "day", "left_semi")
+        current = current.join(touched, "day", "left_semi").drop("version")
         combined = _combine(current.drop("day").unionByName(update.drop("day")), keys, values)
         update = combined.withColumn("day", F.to_date(time_col))
-    # Cut the lineage: the write below replaces files the plan would otherwise read.
-    update = update.checkpoint(eager=True)
-    (update.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
-    table = spark.read.parquet(path)
-    return table.select(*keys, *values, "revisions")
-
+    (update.withColumn("version", F.lit(version)).write.mode("append")
+     .partitionBy("version", "day").parquet(path))
+    return current_table(spark, path).select(*keys, *values, "revisions")

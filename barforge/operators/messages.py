@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barforge import schemas
 from barforge.functions.json import STRICT_NUMBERS, as_text, is_json_object, parse_flat
 from barforge.functions.timecols import iso_millis
 from barforge.sources.topics import distinct_records

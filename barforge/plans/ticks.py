@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barforge.config import WINDOW_BARS, prepare_session, run_folder
 from barforge.operators import bars as bar_ops
