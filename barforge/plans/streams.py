@@ -24,7 +24,8 @@ from barforge.sources.replay import Replay, stage_replay, stage_slices
 from barforge.sources.topics import read_table, read_topic_stream
 from barforge.streaming import bars as sbars
 from barforge.streaming import state as sstate
-from barforge.streaming.runner import batch_writer, progress_watermarks, read_batches, run_to_end
+from barforge.streaming.runner import (batch_writer, progress_watermarks, read_batches, run_to_end,
+                                       start)
 
 FRAME_SCHEMA = "frame_id bigint, conn_id int, stream string, recv_ts timestamp, payload string"
 
@@ -153,7 +154,7 @@ def stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
         writer = writer.option("checkpointLocation", ckpt)
         if i == 0:
             # Stop after one micro-batch, before the watermark advances.
-            q = writer.trigger(once=True).start()
+            q = start(writer.trigger(once=True), spark)
             q.awaitTermination()
         else:
             run_to_end(writer, ckpt)
@@ -193,10 +194,10 @@ def run_tick_hub(spark: SparkSession, replay: Replay, out: str):
     spark.streams.resetTerminated()
     ticks = sbars.stream_ticks(_source(spark, replay))
     windows = sbars.bar_windows(ticks)
-    bars_q = (sbars.bars_from_windows(windows).writeStream.outputMode("update")
-              .foreachBatch(batch_writer(f"{out}/bars-topic", msg_ops.encode_bars))
-              .option("checkpointLocation", f"{out}/_bars_checkpoint")
-              .trigger(availableNow=True).start())
+    bars_q = start(sbars.bars_from_windows(windows).writeStream.outputMode("update")
+                   .foreachBatch(batch_writer(f"{out}/bars-topic", msg_ops.encode_bars))
+                   .option("checkpointLocation", f"{out}/_bars_checkpoint")
+                   .trigger(availableNow=True), spark)
 
     def publish(df, batch_id):
         df = df.persist()
@@ -205,9 +206,9 @@ def run_tick_hub(spark: SparkSession, replay: Replay, out: str):
         df.unpersist()
 
     feats = sbars.feature_windows(sbars.bar_windows(sbars.stream_ticks(_source(spark, replay))))
-    fc_q = (_forecast_rows(feats).writeStream.outputMode("append").foreachBatch(publish)
-            .option("checkpointLocation", f"{out}/_forecast_checkpoint")
-            .trigger(availableNow=True).start())
+    fc_q = start(_forecast_rows(feats).writeStream.outputMode("append").foreachBatch(publish)
+                 .option("checkpointLocation", f"{out}/_forecast_checkpoint")
+                 .trigger(availableNow=True), spark)
     queries = [bars_q, fc_q]
     spark.streams.awaitAnyTermination()
     spark.streams.resetTerminated()
@@ -312,8 +313,8 @@ def watchlist_refresher(spark: SparkSession, watchlist: DataFrame, bars_path: st
     changes = spark.readStream.schema(RETAINED_BARS).parquet(bars_path)
     writer = changes.writeStream.foreachBatch(refresh).option("checkpointLocation", f"{out}/_checkpoint")
     if trigger_seconds:
-        return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
-    return writer.trigger(availableNow=True).start()
+        return start(writer.trigger(processingTime=f"{trigger_seconds} seconds"), spark)
+    return start(writer.trigger(availableNow=True), spark)
 
 
 def stream_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,12 +22,31 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
+def start(writer, spark: SparkSession | None = None) -> StreamingQuery:
+    """Start a streaming writer with its state partitioned over the cluster's cores.
+
+    The shuffle partition count of a streaming query is fixed by its first
+    start and kept in the checkpoint; it is set to the default parallelism
+    for the start (Spark's default of 200 would make every micro-batch
+    commit 200 state partitions per stateful operator, however small the
+    stream) and restored afterwards.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(max(spark.sparkContext.defaultParallelism, 1)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_to_end(writer, checkpoint: str, *, query_name: str | None = None) -> StreamingQuery:
     """Start ``writer`` with an available-now trigger and wait until it has consumed everything."""
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if query_name:
         w = w.queryName(query_name)
-    q = w.start()
+    q = start(w)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
