@@ -24,8 +24,8 @@ from barforge.sources.replay import Replay, stage_replay, stage_slices
 from barforge.sources.topics import read_table, read_topic_stream
 from barforge.streaming import bars as sbars
 from barforge.streaming import state as sstate
-from barforge.streaming.runner import (batch_writer, progress_watermarks, read_batches, run_to_end,
-                                       start)
+from barforge.streaming.runner import (batch_writer, latest_writer, progress_watermarks, read_batches,
+                                       run_to_end, start)
 
 FRAME_SCHEMA = "frame_id bigint, conn_id int, stream string, recv_ts timestamp, payload string"
 
@@ -243,7 +243,7 @@ def _run_retention(spark: SparkSession, tables_dir: str, table: str, decode, vie
                    name: str) -> str:
     out = run_folder(spark, name)
     snaps = retain(_routed_stream(spark, tables_dir, table, decode, view))
-    run_to_end(snaps.writeStream.outputMode("update").foreachBatch(batch_writer(out)),
+    run_to_end(snaps.writeStream.outputMode("update").foreachBatch(latest_writer(f"{out}/latest", "symbol")),
                f"{out}/_checkpoint")
     return out
 
@@ -259,13 +259,13 @@ def _decode_forecasts_stream(msgs: DataFrame) -> DataFrame:
 def _retained_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _run_retention(spark, tables_dir, "bar_msgs", _decode_bars_stream, srv.bar_view,
                          sstate.retain_recent_bars, "retained-bars")
-    return sstate.latest_snapshots(spark.read.parquet(out))
+    return spark.read.parquet(f"{out}/latest").drop("batch")
 
 
 def _retained_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _run_retention(spark, tables_dir, "forecast_msgs", _decode_forecasts_stream,
                          srv.forecast_view, sstate.retain_recent_forecasts, "retained-forecasts")
-    snaps = sstate.latest_snapshots(spark.read.parquet(out))
+    snaps = spark.read.parquet(f"{out}/latest").drop("batch")
     return snaps.withColumn("forecast_values", F.transform(
         "forecast_values", lambda v: F.coalesce(v, F.lit(float("nan")))))
 
@@ -289,28 +289,28 @@ def refresh_watchlist(watchlist: DataFrame, bars: DataFrame, forecasts: DataFram
                        "has_forecast", summary.alias("summary"))
 
 
-RETAINED_BARS = ("symbol string, t timestamp, open double, high double, low double, "
-                 "close double, rn int, batch int")
+RETAINED_BARS = ("t timestamp, open double, high double, low double, close double, rn int, "
+                 "batch int, symbol string")
 
 
 def watchlist_refresher(spark: SparkSession, watchlist: DataFrame, bars_path: str,
                         forecasts_path: str, out: str, trigger_seconds: int | None = 10):
     """A query that recomputes the watchlist rows whenever retained bars changed.
 
-    It watches the retained-bar snapshots as a file stream; each trigger
+    It watches the retained-bar snapshot table as a file stream; each trigger
     (every ``trigger_seconds`` seconds, or once with ``None``) reads the
     newest snapshots of both retention outputs and writes the watchlist rows
     to ``out/batch=<id>``.  Returns the started query.
     """
     def refresh(_, batch_id):
-        bars = sstate.latest_snapshots(spark.read.parquet(bars_path))
-        fcs = sstate.latest_snapshots(spark.read.parquet(forecasts_path))
+        bars = spark.read.parquet(f"{bars_path}/latest").drop("batch")
+        fcs = spark.read.parquet(f"{forecasts_path}/latest").drop("batch")
         fcs = fcs.withColumn("forecast_values", F.transform(
             "forecast_values", lambda v: F.coalesce(v, F.lit(float("nan")))))
         rows = refresh_watchlist(watchlist, bars, fcs)
         rows.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    changes = spark.readStream.schema(RETAINED_BARS).parquet(bars_path)
+    changes = spark.readStream.schema(RETAINED_BARS).parquet(f"{bars_path}/latest")
     writer = changes.writeStream.foreachBatch(refresh).option("checkpointLocation", f"{out}/_checkpoint")
     if trigger_seconds:
         return start(writer.trigger(processingTime=f"{trigger_seconds} seconds"), spark)

@@ -22,6 +22,19 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
+def latest_writer(path: str, key: str):
+    """foreachBatch function keeping, per ``key`` value, only its latest emitted rows.
+
+    Each micro-batch replaces just the ``key`` partitions it carries (dynamic
+    partition overwrite), so the folder holds one current snapshot per key
+    however long the stream runs.
+    """
+    def write(df: DataFrame, batch_id: int) -> None:
+        (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path))
+    return write
+
+
 def start(writer, spark: SparkSession | None = None) -> StreamingQuery:
     """Start a streaming writer with its state partitioned over the cluster's cores.
 

@@ -108,10 +108,3 @@ def retain_recent_forecasts(view: DataFrame, n: int = RECENT_FORECASTS) -> DataF
     rows = view.where(F.col("last_actual_time").isNotNull())
     return retain_latest(rows, ["forecast_values", "bar_duration_seconds"], "array<double>;bigint",
                          n, "last_actual_time", "last_actual_time")
-
-
-def latest_snapshots(batches: DataFrame) -> DataFrame:
-    """From per-batch snapshot rows (with ``batch``), each symbol's newest snapshot."""
-    last = batches.groupBy("symbol").agg(F.max("batch").alias("_last"))
-    return (batches.join(last, "symbol")
-            .where(F.col("batch") == F.col("_last")).drop("batch", "_last"))
