@@ -26,5 +26,10 @@ def main(argv: list[str]) -> int:
     return 0
 
 
+def console() -> int:
+    """Entry point of the ``barforge`` command."""
+    return main(sys.argv[1:])
+
+
 if __name__ == "__main__":
     sys.exit(main(sys.argv[1:]))
