@@ -27,7 +27,9 @@ def folder():
     return data_dir(SF)
 
 
-def test_stream_bars_equal_final_batch_bars(spark, folder):
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_stream_bars_equal_final_batch_bars(spark, dataset):
+    folder = data_dir(dataset)
     got = streams.stream_bars(spark, folder)
     valid = ticks.valid_ticks(spark, folder).where("event_ts is not null")
     limit = valid.agg(F.max("event_ts")).first()[0]
@@ -36,7 +38,9 @@ def test_stream_bars_equal_final_batch_bars(spark, folder):
     assert_same_rows(got, want.collect(), columns=want.columns)
 
 
-def test_stream_update_bars_equal_batch_bars(spark, folder):
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_stream_update_bars_equal_batch_bars(spark, dataset):
+    folder = data_dir(dataset)
     got = streams.stream_bars_update(spark, folder)
     want = ticks.ohlcv_bars(spark, folder)
     assert_same_rows(got, want.collect(), columns=want.columns)
