@@ -13,7 +13,7 @@ SELECT frame_id,
     CASE WHEN json_type(j, '$.T') IN ('BIGINT', 'UBIGINT') THEN (j ->> '$.T')::BIGINT END AS trade_time,
     CASE WHEN json_type(j, '$.t') IN ('BIGINT', 'UBIGINT') THEN (j ->> '$.t')::BIGINT END AS trade_id,
     CASE WHEN json_type(j, '$.m') = 'BOOLEAN' THEN (j ->> '$.m')::BOOLEAN END AS is_buyer_maker,
-    epoch_ms(recv_ts) AS ingest_time
+    epoch_us(recv_ts) // 1000 AS ingest_time
 FROM j WHERE json_type(j) = 'OBJECT'
 ), t AS (
     SELECT symbol, price, quantity, trade_id, make_timestamp(event_time * 1000) AS ts FROM n
