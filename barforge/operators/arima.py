@@ -229,7 +229,7 @@ def _lm_refine(w, params, p, q, const, t0):
             except np.linalg.LinAlgError:
                 step[good] = -np.einsum("nij,nj->ni", np.linalg.pinv(a[good]), jtr[good])
         trial = params[active] + step
-        e2, _ = _residuals(w[active], trial, p, q, const, jac=False)
+        e2, de2 = _residuals(w[active], trial, p, q, const, jac=True)
         sse2 = (e2[:, t0:] ** 2).sum(axis=1)
         better = np.isfinite(sse2) & (sse2 < sse[active])
         if better.any():
@@ -240,7 +240,7 @@ def _lm_refine(w, params, p, q, const, t0):
         if better.any():
             loc = np.where(better)[0]
             idx = active[loc]
-            e3, de3 = _residuals(w[idx], trial[loc], p, q, const, jac=True)
+            e3, de3 = e2[loc], de2[loc]
             params[idx] = trial[loc]
             e[idx] = e3
             de[idx] = de3
