@@ -63,11 +63,16 @@ def rolling_history(bars: DataFrame, n: int = 30, interval_seconds: int = 1,
 
 
 def rolling_features(bars: DataFrame, n: int = 30, interval_seconds: int = 1,
-                     block_bars: int = DEFAULT_BLOCK_BARS) -> DataFrame:
+                     block_bars: int = DEFAULT_BLOCK_BARS, delay_seconds: int = 5) -> DataFrame:
     """Full windows only: the ``n`` closes, their mean and sample standard deviation.
 
     Columns: ``symbol, event_ts, last_bar_ts, past_{n}, sma_{n}, vol_{n}``.
+    On a streaming DataFrame of bar rows the same result is computed as a
+    sliding event-time window over the bar ends under a watermark of
+    ``delay_seconds`` (each full window emitted once, when closed).
     """
+    if bars.isStreaming:
+        return _streaming_features(bars, n, interval_seconds, delay_seconds)
     if block_bars < n:
         raise ValueError("block_bars must be at least the window length")
     step_us = interval_seconds * 1_000_000
@@ -87,3 +92,23 @@ def rolling_features(bars: DataFrame, n: int = 30, interval_seconds: int = 1,
         F.col("_sma").alias(f"sma_{n}"),
         F.col("_vol").alias(f"vol_{n}"),
     )
+
+
+def _streaming_features(bars: DataFrame, n: int, interval_seconds: int, delay_seconds: int) -> DataFrame:
+    """Sliding windows of ``n`` intervals over streamed bar ends.
+
+    A window ``[a, a + n * interval)`` holds the bars ending at ``a`` ..
+    ``a + (n - 1) * interval``, so its last bar ends one interval before the
+    window end, and the window end is the feature label.
+    """
+    span = f"{n * interval_seconds} seconds"
+    step = f"{interval_seconds} seconds"
+    agg = (bars.withWatermark("event_ts", f"{delay_seconds} seconds")
+           .groupBy(F.window("event_ts", span, step).alias("fw"), "symbol")
+           .agg(F.collect_list(F.struct(F.col("event_ts").alias("t"), "close")).alias("_pts"),
+                F.avg("close").alias("_sma"), F.stddev_samp("close").alias("_vol")))
+    return (agg.where(F.size("_pts") == n).select(
+        "symbol", F.col("fw.end").alias("event_ts"),
+        plus_seconds(F.col("fw.end"), -interval_seconds).alias("last_bar_ts"),
+        F.transform(F.array_sort("_pts"), lambda p: p["close"]).alias(f"past_{n}"),
+        F.col("_sma").alias(f"sma_{n}"), F.col("_vol").alias(f"vol_{n}")))

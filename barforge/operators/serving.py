@@ -51,13 +51,28 @@ def keep_latest(rows: DataFrame, time_col: str, n: int) -> DataFrame:
 
 
 def recent_bars(view: DataFrame, n: int = RECENT_BARS) -> DataFrame:
-    """Newest revision of each bar, then the ``n`` latest bars per symbol."""
+    """Newest revision of each bar, then the ``n`` latest bars per symbol.
+
+    On a stream, ranking functions are not available; the same retention is
+    kept as bounded keyed state instead (each micro-batch emits the retained
+    set of every symbol it touched).
+    """
+    if view.isStreaming:
+        from barforge.streaming.state import retain_recent_bars
+        return retain_recent_bars(view, n)
     bars = newest_per_key(view, ["symbol", "t"], ["open", "high", "low", "close"])
     return keep_latest(bars, "t", n).select("symbol", "t", "open", "high", "low", "close", "rn")
 
 
 def recent_forecasts(view: DataFrame, n: int = RECENT_FORECASTS) -> DataFrame:
-    """Newest version of each forecast window, then the ``n`` latest per symbol."""
+    """Newest version of each forecast window, then the ``n`` latest per symbol.
+
+    On a stream the retention is kept as bounded keyed state, as in
+    :func:`recent_bars`.
+    """
+    if view.isStreaming:
+        from barforge.streaming.state import retain_recent_forecasts
+        return retain_recent_forecasts(view, n)
     rows = view.where(F.col("last_actual_time").isNotNull())
     latest = newest_per_key(rows, ["symbol", "last_actual_time"],
                             ["forecast_values", "bar_duration_seconds"])

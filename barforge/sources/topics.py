@@ -114,3 +114,22 @@ def write_topic(df: DataFrame, *, path: str | None = None, kafka: dict | None =
         writer.save()
         return
     df.select("key", "value").write.mode(mode).parquet(path)
+
+
+def topic_stream_writer(messages: DataFrame, checkpoint: str, *, path: str | None = None,
+                        kafka: dict | None = None, topic: str | None = None,
+                        output_mode: str = "append"):
+    """A checkpointed stream writer of ``key, value`` messages to a broker topic or a folder.
+
+    Returns the configured ``DataStreamWriter``; the caller picks the trigger
+    and starts it.  The folder sink is exactly-once through its own log; the
+    broker sink is at-least-once, and readers keep the newest record per key.
+    """
+    writer = (messages.select("key", "value").writeStream.outputMode(output_mode)
+              .option("checkpointLocation", checkpoint))
+    if kafka is not None:
+        writer = writer.format("kafka").option("topic", topic)
+        for k, v in kafka.items():
+            writer = writer.option(k, v)
+        return writer
+    return writer.format("parquet").option("path", path)

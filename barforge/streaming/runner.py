@@ -90,3 +90,11 @@ def progress_watermarks(spark: SparkSession, queries: list[StreamingQuery]) -> D
             rows.append((run, int(p["batchId"]), int(p["numInputRows"]), wm, dropped))
     df = spark.createDataFrame(rows, "run int, batch_id long, input_rows long, watermark string, dropped long")
     return df.withColumn("watermark", F.to_timestamp("watermark"))
+
+
+def to_console(df: DataFrame, num_rows: int = 5, truncate: bool = False,
+               output_mode: str = "append") -> StreamingQuery:
+    """Print a stream's rows as they arrive (for inspection during development)."""
+    return start(df.writeStream.format("console").outputMode(output_mode)
+                 .option("numRows", num_rows).option("truncate", str(truncate).lower()),
+                 df.sparkSession)
