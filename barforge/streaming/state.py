@@ -79,6 +79,30 @@ def _retainer(value_cols: list[str], n: int):
     return step
 
 
+def _partition_top(n: int):
+    """mapInPandas function: per input partition, each symbol's candidates only.
+
+    Keeps, per symbol, the newest record of each time key and only the ``n``
+    latest time keys.  Any row of the final retained set survives: a time
+    among a symbol's ``n`` latest overall is among the ``n`` latest of every
+    partition holding it, and its newest record is kept where it occurs.
+    Memory is bounded by ``n`` rows per symbol plus one Arrow batch.
+    """
+    order = ["t", "timestamp", "partition", "offset"]
+
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = None
+        for pdf in batches:
+            both = pdf if kept is None else pd.concat([kept, pdf], ignore_index=True)
+            both = both.sort_values(["symbol"] + order, kind="mergesort")
+            both = both.drop_duplicates(["symbol", "t"], keep="last")
+            kept = both.groupby("symbol", sort=False, group_keys=False).tail(n)
+        if kept is not None and len(kept):
+            yield kept
+
+    return reduce
+
+
 def retain_latest(rows: DataFrame, value_cols: list[str], value_types: str, n: int,
                   time_col: str, time_name: str) -> DataFrame:
     """Keep each symbol's ``n`` latest ``time_col`` rows, newest revision each, as keyed state."""
@@ -92,6 +116,9 @@ def retain_latest(rows: DataFrame, value_cols: list[str], value_types: str, n: i
                            ["rn int"])
     state_schema = f"packed struct<{state_fields}>"
     ship_by_value()
+    # Pre-reduce each input partition before the shuffle, so a symbol carrying
+    # a large share of the stream sends at most n rows per partition to its task.
+    staged = staged.mapInPandas(_partition_top(n), staged.schema)
     result = staged.groupBy("symbol").applyInPandasWithState(
         _retainer(value_cols, n), out_fields, state_schema, "update", GroupStateTimeout.NoTimeout)
     return result.withColumnRenamed("t", time_name)

@@ -64,3 +64,27 @@ def test_topic_stream_writer_and_console(spark, folder):
     c = to_console(stream.select("symbol"), num_rows=1)
     c.processAllAvailable()
     c.stop()
+
+
+def test_partition_pre_reduction_keeps_every_retained_row(spark):
+    import datetime as dt
+
+    from barforge.streaming.state import _partition_top
+    t0 = dt.datetime(2025, 6, 2)
+    rows = []
+    for i in range(400):  # one hot symbol, revisions scattered over partitions
+        for rev in range(3 if i % 7 == 0 else 1):
+            rows.append(("HOT", t0 + dt.timedelta(seconds=i), float(i * 10 + rev),
+                         t0 + dt.timedelta(seconds=i + rev * 1000), rev, 10 * i + rev))
+    rows += [("COLD", t0 + dt.timedelta(seconds=i), 1.0, t0, 0, 99999 + i) for i in range(5)]
+    view = spark.createDataFrame(rows, "symbol string, t timestamp, close double, timestamp timestamp, "
+                                       "partition int, offset bigint")
+    view = view.select("partition", "offset", "timestamp", "symbol", "t",
+                       F.col("close").alias("open"), F.col("close").alias("high"),
+                       F.col("close").alias("low"), "close").repartition(6)
+    staged = view.select("symbol", "t", "timestamp", "partition", "offset", "open", "high", "low", "close")
+    reduced = staged.mapInPandas(_partition_top(100), staged.schema)
+    assert reduced.count() <= 6 * 100 + 5
+    want = srv.recent_bars(view).collect()
+    got = srv.recent_bars(reduced).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
