@@ -66,7 +66,7 @@ def current_table(spark: SparkSession, path: str) -> DataFrame:
     """The table at ``path``: for every day, the rows of its latest version."""
     versions = spark.read.parquet(path)
     latest = versions.groupBy("day").agg(F.max("version").alias("_latest"))
-    return (versions.join(F.broadcast(latest), "day")
+    return (versions.join(latest, "day")
             .where(F.col("version") == F.col("_latest")).drop("_latest"))
 
 

@@ -80,11 +80,18 @@ def progress_watermarks(spark: SparkSession, queries: list[StreamingQuery]) -> D
     """Per micro-batch of the given runs: batch id, input rows, watermark, late drops.
 
     Progress reports are per batch, so this small table grows with the number
-    of micro-batches, not with the data.
+    of micro-batches, not with the data; Spark keeps the last
+    ``spark.sql.streaming.numRecentProgressUpdates`` (100 by default) of them.
     """
     rows = []
     for run, q in enumerate(queries):
-        for p in q.recentProgress:
+        kept = q.recentProgress
+        limit = int(spark.conf.get("spark.sql.streaming.numRecentProgressUpdates", "100"))
+        if len(kept) >= limit:
+            raise RuntimeError(
+                "progress of early micro-batches was discarded; raise "
+                "spark.sql.streaming.numRecentProgressUpdates above the number of batches")
+        for p in kept:
             wm = (p.get("eventTime") or {}).get("watermark")
             dropped = sum(int(o.get("numRowsDroppedByWatermark") or 0) for o in p.get("stateOperators", []))
             rows.append((run, int(p["batchId"]), int(p["numInputRows"]), wm, dropped))
