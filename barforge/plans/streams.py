@@ -224,10 +224,15 @@ def run_tick_hub(spark: SparkSession, replay: Replay, out: str):
 
 
 def tick_hub_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bars and forecasts published from the tick stream; returns the forecast rows."""
+    """Bars and forecasts published from the tick stream; returns the forecast rows.
+
+    The bar query's per-batch watermark and late-tick drop counts are written
+    beside the outputs as ``late-report``.
+    """
     replay = _replay(spark, tables_dir, "tick_msgs")
     out = run_folder(spark, "tick-hub")
-    run_tick_hub(spark, replay, out)
+    bars_q, _ = run_tick_hub(spark, replay, out)
+    progress_watermarks(spark, [bars_q]).write.mode("overwrite").parquet(f"{out}/late-report")
     rows = read_batches(spark, f"{out}/forecasts").drop("batch")
     return rows.withColumn("forecast", F.transform("forecast", lambda v: F.coalesce(v, F.lit(float("nan")))))
 
