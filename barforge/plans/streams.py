@@ -17,6 +17,7 @@ from barforge.functions.timecols import bar_end
 from barforge.operators import messages as msg_ops
 from barforge.operators import routing
 from barforge.operators import serving as srv
+from barforge.operators import ticks as tick_ops
 from barforge.operators import trades as trade_ops
 from barforge.operators.forecast import arima_fit, spread_for_fitting
 from barforge.operators.symbols import watch_symbols
@@ -92,23 +93,55 @@ def stream_bars_update(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("symbol", "event_ts", "_v.open", "_v.high", "_v.low", "_v.close", "_v.vol"))
 
 
+def _batch_of_each_slice(spark: SparkSession, replay: Replay, progress: DataFrame):
+    """Map replay slices to micro-batch ids when they correspond one to one.
+
+    Each data batch must have read exactly one slice, in order: the input row
+    counts of the data batches have to equal the slice sizes.  Returns a
+    small (slice, batch id) DataFrame, or None when they do not correspond.
+    """
+    files = spark.read.parquet(replay.path)
+    if "replay_slice" not in files.columns:
+        return None
+    sizes = [(r["replay_slice"], r["count"]) for r in
+             files.groupBy("replay_slice").count().orderBy("replay_slice").collect()]
+    batches = [(r["batch_id"], r["input_rows"]) for r in
+               progress.where("input_rows > 0").orderBy("batch_id").collect()]
+    if [n for _, n in sizes] != [n for _, n in batches]:
+        return None
+    pairs = [(s_, b) for (s_, _), (b, _) in zip(sizes, batches)]
+    return spark.createDataFrame(pairs, "replay_slice int, batch_id long")
+
+
 def late_ticks(spark: SparkSession, replay: Replay, progress: DataFrame) -> DataFrame:
     """Ticks that reached the bar stream after the watermark had passed their bar.
 
-    A tick-tagging query reads the same replay with the same micro-batch
-    limits, so its batch ids are the bar query's.  ``watermark`` is the
-    watermark of the tick's micro-batch (largest event time of earlier
-    batches minus the delay); every returned tick's bar ends at or before it.
-    ``dropped`` marks the ticks the aggregation actually discarded: Spark
-    filters late input against the previous batch's watermark, so a tick is
-    dropped once its bar closed before the batch ahead of its own; the count
-    of dropped ticks equals Spark's ``numRowsDroppedByWatermark``.
+    Each tick's micro-batch is taken from its replay slice when slices and
+    data batches correspond one to one; otherwise a tick-tagging query reads
+    the same replay with the same micro-batch limits, so its batch ids are
+    the bar query's.  ``watermark`` is the watermark of the tick's
+    micro-batch (largest event time of earlier batches minus the delay);
+    every returned tick's bar ends at or before it.  ``dropped`` marks the
+    ticks the aggregation actually discarded: Spark filters late input
+    against the previous batch's watermark, so a tick is dropped once its bar
+    closed before the batch ahead of its own; the count of dropped ticks
+    equals Spark's ``numRowsDroppedByWatermark``.
     """
-    tagged_path = run_folder(spark, "tick-batches")
-    ticks = sbars.stream_ticks(_source(spark, replay)).select(
-        "partition", "offset", "symbol", "event_ts", bar_end(F.col("event_ts"), 1).alias("bar_end"))
-    run_to_end(ticks.writeStream.foreachBatch(batch_writer(tagged_path)), f"{tagged_path}/_checkpoint")
-    tagged = spark.read.parquet(tagged_path).withColumnRenamed("batch", "batch_id")
+    cols = ["partition", "offset", "symbol", "event_ts", bar_end(F.col("event_ts"), 1).alias("bar_end")]
+    mapping = _batch_of_each_slice(spark, replay, progress)
+    if mapping is not None:
+        files = spark.read.parquet(replay.path)
+        rows = tick_ops.parse_tick_rows(files, ["topic", "partition", "offset", "replay_slice"])
+        ok = F.col("event_ts").isNotNull()
+        for c in tick_ops.REQUIRED:
+            ok = ok & F.col(c).isNotNull()
+        tagged = rows.where(ok).select(*cols, "replay_slice").join(
+            F.broadcast(mapping), "replay_slice").drop("replay_slice")
+    else:
+        tagged_path = run_folder(spark, "tick-batches")
+        ticks = sbars.stream_ticks(_source(spark, replay)).select(*cols)
+        run_to_end(ticks.writeStream.foreachBatch(batch_writer(tagged_path)), f"{tagged_path}/_checkpoint")
+        tagged = spark.read.parquet(tagged_path).withColumnRenamed("batch", "batch_id")
     marks = progress.select("batch_id", "watermark")
     prev = progress.select((F.col("batch_id") + 1).alias("batch_id"),
                            F.col("watermark").alias("_prev"))

@@ -7,7 +7,8 @@ equal file count, each slice committed by its own write so that the file
 stream source delivers the slices in order, one micro-batch per slice when
 read with ``maxFilesPerTrigger = files_per_slice``.  Copies of a record
 (same ``(topic, partition, offset)``) are written once, as a broker reader
-would deliver them.
+would deliver them.  Each row also records its slice (``replay_slice``);
+stream readers with a fixed schema ignore it.
 """
 
 from __future__ import annotations
@@ -41,9 +42,9 @@ def stage_replay(df: DataFrame, path: str, *, order_col: str, slices: int = 1,
                  files_per_slice: int = 4, distinct: bool = True) -> Replay:
     """Write ``df`` as a replay folder of ``slices`` ordered slices of ``order_col``."""
     src = df.distinct() if distinct else df
-    src = src.withColumn("_slice", _slice_column(src, order_col, slices))
+    src = src.withColumn("replay_slice", _slice_column(src, order_col, slices))
     for i in range(slices):
-        part = src.where(F.col("_slice") == i).drop("_slice")
+        part = src.where(F.col("replay_slice") == i)
         part.repartition(files_per_slice).write.mode("append").parquet(path)
     return Replay(path, slices, files_per_slice)
 
@@ -55,8 +56,8 @@ def stage_slices(df: DataFrame, path: str, *, order_col: str, slices: int,
     Lets a caller run (or stop and restart) a stream between slices.
     """
     src = df.distinct() if distinct else df
-    src = src.withColumn("_slice", _slice_column(src, order_col, slices))
+    src = src.withColumn("replay_slice", _slice_column(src, order_col, slices))
     for i in range(slices):
-        part = src.where(F.col("_slice") == i).drop("_slice")
+        part = src.where(F.col("replay_slice") == i)
         part.repartition(files_per_slice).write.mode("append").parquet(path)
         yield i

@@ -168,3 +168,18 @@ def test_trade_frames_parse_case_distinct_keys(spark):
                                "frame_id bigint, conn_id int, stream string, recv_ts timestamp, payload string")
     (row,) = trade_ops.normalize_trades(df).collect()
     assert (row.trade_id, row.trade_time, row.price, row.quantity) == (1000000, 1704067200120, 100000.5, 0.002)
+
+
+def test_late_ticks_from_slices_equal_tagged_batches(spark, folder, monkeypatch):
+    src = read_table(spark, folder, "tick_msgs")
+    replay = stage_replay(src, run_folder(spark, "late-compare"), order_col="timestamp",
+                          slices=6, files_per_slice=max(spark.sparkContext.defaultParallelism, 1))
+    out = run_folder(spark, "late-compare-bars")
+    q = streams.run_bar_stream(spark, replay, out)
+    progress = progress_watermarks(spark, [q])
+    assert streams._batch_of_each_slice(spark, replay, progress) is not None
+    fast = sorted(map(tuple, streams.late_ticks(spark, replay, progress).collect()))
+    monkeypatch.setattr(streams, "_batch_of_each_slice", lambda *args: None)
+    slow = sorted(map(tuple, streams.late_ticks(spark, replay, progress).collect()))
+    assert fast and fast == slow
+    assert sum(1 for r in fast if r[-1]) == sum(r.dropped for r in progress.collect())
