@@ -42,10 +42,14 @@ def stage_replay(df: DataFrame, path: str, *, order_col: str, slices: int = 1,
                  files_per_slice: int = 4, distinct: bool = True) -> Replay:
     """Write ``df`` as a replay folder of ``slices`` ordered slices of ``order_col``."""
     src = df.distinct() if distinct else df
-    src = src.withColumn("replay_slice", _slice_column(src, order_col, slices))
-    for i in range(slices):
-        part = src.where(F.col("replay_slice") == i)
-        part.repartition(files_per_slice).write.mode("append").parquet(path)
+    # Kept for the slice writes, so the de-duplication runs once, not per slice.
+    src = src.withColumn("replay_slice", _slice_column(src, order_col, slices)).persist()
+    try:
+        for i in range(slices):
+            part = src.where(F.col("replay_slice") == i)
+            part.repartition(files_per_slice).write.mode("append").parquet(path)
+    finally:
+        src.unpersist()
     return Replay(path, slices, files_per_slice)
 
 
@@ -56,8 +60,11 @@ def stage_slices(df: DataFrame, path: str, *, order_col: str, slices: int,
     Lets a caller run (or stop and restart) a stream between slices.
     """
     src = df.distinct() if distinct else df
-    src = src.withColumn("replay_slice", _slice_column(src, order_col, slices))
-    for i in range(slices):
-        part = src.where(F.col("replay_slice") == i)
-        part.repartition(files_per_slice).write.mode("append").parquet(path)
-        yield i
+    src = src.withColumn("replay_slice", _slice_column(src, order_col, slices)).persist()
+    try:
+        for i in range(slices):
+            part = src.where(F.col("replay_slice") == i)
+            part.repartition(files_per_slice).write.mode("append").parquet(path)
+            yield i
+    finally:
+        src.unpersist()
