@@ -217,20 +217,23 @@ def _forecast_rows(feats: DataFrame) -> DataFrame:
                          F.col("_fit.forecast").alias("forecast"))
 
 
-def run_tick_hub(spark: SparkSession, replay: Replay, out: str):
+def run_tick_hub(spark: SparkSession, replay: Replay, out: str, once: bool = False):
     """Bars (update mode) and forecasts (append mode) from one tick stream, run together.
 
-    Each output has its own checkpoint.  Both queries run concurrently; when
-    either stops with an error the other is stopped too.  Returns the two
-    finished queries (bars, forecasts).
+    Each output has its own checkpoint under ``out``, so a later call with
+    the same ``out`` resumes both.  Both queries run concurrently; when
+    either stops with an error the other is stopped too.  ``once`` runs a
+    single micro-batch per query (a stop before the watermark advances).
+    Returns the two finished queries (bars, forecasts).
     """
     spark.streams.resetTerminated()
+    trigger = {"once": True} if once else {"availableNow": True}
     ticks = sbars.stream_ticks(_source(spark, replay))
     windows = sbars.bar_windows(ticks)
     bars_q = start(sbars.bars_from_windows(windows).writeStream.outputMode("update")
                    .foreachBatch(batch_writer(f"{out}/bars-topic", msg_ops.encode_bars))
                    .option("checkpointLocation", f"{out}/_bars_checkpoint")
-                   .trigger(availableNow=True), spark)
+                   .trigger(**trigger), spark)
 
     def publish(df, batch_id):
         df = df.persist()
@@ -241,7 +244,7 @@ def run_tick_hub(spark: SparkSession, replay: Replay, out: str):
     feats = sbars.feature_windows(sbars.bar_windows(sbars.stream_ticks(_source(spark, replay))))
     fc_q = start(_forecast_rows(feats).writeStream.outputMode("append").foreachBatch(publish)
                  .option("checkpointLocation", f"{out}/_forecast_checkpoint")
-                 .trigger(availableNow=True), spark)
+                 .trigger(**trigger), spark)
     queries = [bars_q, fc_q]
     spark.streams.awaitAnyTermination()
     spark.streams.resetTerminated()

@@ -183,3 +183,24 @@ def test_late_ticks_from_slices_equal_tagged_batches(spark, folder, monkeypatch)
     slow = sorted(map(tuple, streams.late_ticks(spark, replay, progress).collect()))
     assert fast and fast == slow
     assert sum(1 for r in fast if r[-1]) == sum(r.dropped for r in progress.collect())
+
+
+def test_tick_hub_resumes_both_outputs(spark, folder):
+    src = read_table(spark, folder, "tick_msgs")
+    files = max(spark.sparkContext.defaultParallelism, 1)
+    path = run_folder(spark, "hub-restart-replay")
+    out = run_folder(spark, "hub-restart")
+    from barforge.sources.replay import stage_slices
+    for i in stage_slices(src, path, order_col="timestamp", slices=2, files_per_slice=files):
+        streams.run_tick_hub(spark, Replay(path, 2, files), out, once=(i == 0))
+    straight_replay = stage_replay(src, run_folder(spark, "hub-straight-replay"), order_col="timestamp",
+                                   slices=2, files_per_slice=files)
+    straight = run_folder(spark, "hub-straight")
+    streams.run_tick_hub(spark, straight_replay, straight)
+    cols = ["symbol", "event_ts", "past_30", "forecast"]
+    got = spark.read.parquet(f"{out}/forecasts").select(*cols)
+    want = spark.read.parquet(f"{straight}/forecasts").select(*cols)
+    assert got.count() > 0
+    assert_same_rows(got, want.collect(), columns=cols)
+    bars_got = spark.read.parquet(f"{out}/bars-topic").select("key", "value").distinct().count()
+    assert bars_got > 0
