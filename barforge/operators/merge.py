@@ -62,30 +62,45 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def current_table(spark: SparkSession, path: str) -> DataFrame:
-    """The table at ``path``: for every day, the rows of its latest version."""
+def current_table(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """The table at ``path``: for every day, the rows of its latest version.
+
+    With ``before``, only versions older than it are considered.
+    """
     versions = spark.read.parquet(path)
+    if before is not None:
+        versions = versions.where(F.col("version") < before)
     latest = versions.groupBy("day").agg(F.max("version").alias("_latest"))
     return (versions.join(latest, "day")
             .where(F.col("version") == F.col("_latest")).drop("_latest"))
 
 
 def upsert_table(spark: SparkSession, merged: DataFrame, path: str, keys: list[str],
-                 time_col: str) -> DataFrame:
+                 time_col: str, version: int | None = None) -> DataFrame:
     """Apply merged rows to the day-partitioned, versioned table at ``path``; return the table.
 
     The rows of every day the update touches are combined with that day's
     current rows and written as a new version (``version=<k>/day=<d>``);
     nothing is overwritten or deleted, so a failed upsert leaves the previous
-    versions readable and a retried one simply writes its version again.
-    The returned DataFrame drops the stored order, version and day columns.
+    versions readable.  ``version`` numbers the write explicitly (a stream
+    uses its batch id): the merge reads only older versions, and a version
+    that already exists is not written again, so a replayed micro-batch does
+    not count its records twice.  The returned DataFrame drops the stored
+    order, version and day columns.
     """
     values = [c for c in merged.columns if c not in keys + ORDER_STORED + ["revisions"]]
     update = merged.withColumn("day", F.to_date(time_col))
-    version = 0
-    if _exists(spark, path):
-        current = current_table(spark, path)
-        version = (current.agg(F.max("version")).first()[0] or 0) + 1
+    exists = _exists(spark, path)
+    if exists and version is not None:
+        done = spark.read.parquet(path).where(F.col("version") == version).limit(1).count()
+        if done:
+            return current_table(spark, path).select(*keys, *values, "revisions")
+    if version is None:
+        version = 0
+        if exists:
+            version = (spark.read.parquet(path).agg(F.max("version")).first()[0] or 0) + 1
+    if exists:
+        current = current_table(spark, path, before=version)
         touched = update.select("day").distinct()
         current = current.join(touched, "day", "left_semi").drop("version")
         combined = _combine(current.drop("day").unionByName(update.drop("day")), keys, values)

@@ -376,3 +376,19 @@ def stream_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     snaps = spark.read.parquet(out)
     last = snaps.agg(F.max("batch").alias("b"))
     return snaps.join(F.broadcast(last), snaps["batch"] == last["b"]).drop("batch", "b")
+
+
+def stream_bar_table(spark: SparkSession, replay: Replay, table: str, checkpoint: str):
+    """Keep the keyed bar table current from the bar topic stream.
+
+    Each micro-batch's decoded records are merged (newest per symbol and bar
+    end) and upserted as table version = batch id, so a restart from the
+    checkpoint resumes without applying a batch twice.  Returns the query.
+    """
+    from barforge.operators.merge import merge_bars, upsert_table
+
+    def upsert(df, batch_id):
+        upsert_table(spark, merge_bars(df), table, ["symbol", "event_ts"], "event_ts", version=batch_id)
+
+    decoded = msg_ops.decode_bar_messages(_source(spark, replay), deduplicate=False)
+    return run_to_end(decoded.writeStream.foreachBatch(upsert), checkpoint)

@@ -204,3 +204,19 @@ def test_tick_hub_resumes_both_outputs(spark, folder):
     assert_same_rows(got, want.collect(), columns=cols)
     bars_got = spark.read.parquet(f"{out}/bars-topic").select("key", "value").distinct().count()
     assert bars_got > 0
+
+
+def test_streamed_bar_table_equals_batch_merge(spark, folder):
+    src = read_table(spark, folder, "bar_msgs")
+    replay = stage_replay(src, run_folder(spark, "bar-table-replay"), order_col="timestamp",
+                          slices=3, files_per_slice=max(spark.sparkContext.defaultParallelism, 1))
+    table = run_folder(spark, "bar-table-stream") + "/table"
+    streams.stream_bar_table(spark, replay, table, table + "_checkpoint")
+    got = merge_ops.current_table(spark, table)
+    # Applying the last batch again (as after a failure) changes nothing.
+    last = got.agg(F.max("version")).first()[0]
+    merge_ops.upsert_table(spark, merge_ops.merge_bars(msg_ops.decode_bar_messages(src)), table,
+                           ["symbol", "event_ts"], "event_ts", version=last)
+    cols = ["symbol", "event_ts", "open", "high", "low", "close", "vol", "revisions"]
+    want = merge_ops.merge_bars(msg_ops.decode_bar_messages(src)).select(*cols)
+    assert_same_rows(merge_ops.current_table(spark, table).select(*cols), want.collect(), columns=cols)
