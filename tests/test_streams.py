@@ -93,7 +93,9 @@ def test_late_tick_is_dropped_and_identified(spark):
     assert bars.where("close = 7.0").count() == 0
 
 
-def test_stream_retention_equals_batch(spark, folder):
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_stream_retention_equals_batch(spark, dataset):
+    folder = data_dir(dataset)
     got_b = streams.stream_recent_bars(spark, folder)
     want_b = serving.recent_bars(spark, folder)
     assert_same_rows(got_b, want_b.collect(), columns=want_b.columns)
