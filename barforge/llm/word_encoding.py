@@ -27,7 +27,7 @@ END_ID = 1          # closes every document in packed sequences and token files
 
 # Distinct words a Python worker keeps encoded; beyond it the table starts
 # afresh, which costs time but never changes an id.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 700_000
 
 PUNCTUATION = "!#$%&*+,-./:;<=>?@\\^_`|~()[]{}\""
 
@@ -93,18 +93,25 @@ class PieceTable:
         return " ".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts are held as Python objects."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id`` and ``ids`` (binary, little-endian unsigned 32-bit) of every row of ``docs``.
 
     ``tokenizer`` is the path of a tokenizer file.  Null and empty texts have
     no ids; rows with a null or repeated ``doc_id`` are encoded like any other.
-    A worker holds one word table and one Arrow batch of texts at a time.
+    A worker holds one word table and a few hundred texts at a time.
     """
     ship_by_value()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_table(tokenizer)
-        for batch in batches:
+        for batch in slices(batches):
             ids = [table.encode(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())],
                                              ["doc_id", "ids"])
@@ -118,7 +125,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = PieceTable(tokenizer)
-        for batch in batches:
+        for batch in slices(batches):
             texts = [table.decode(ids) for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              ["doc_id", "ids", "text"])
