@@ -23,6 +23,7 @@ from barforge.llm.columns import read_documents
 from barforge.llm.word_encoding import END_ID, encode, tokenizer_path
 
 MAX_BITS = 16           # longest code; enough for 65,536 different ids
+IDS = "<u2"             # which 16 bits hold, too
 STRIDE = 512            # ids between checkpoints
 BLOCK_IDS = 1_000_000   # ids after which a block is closed; a document is never split
 
@@ -112,7 +113,7 @@ def count_ids(encoded: DataFrame, size: int) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for batch in batches:
-            ids = np.frombuffer(b"".join(x or b"" for x in batch.column("ids").to_pylist()), "<u4")
+            ids = np.frombuffer(b"".join(x or b"" for x in batch.column("ids").to_pylist()), IDS)
             counts += np.bincount(ids, minlength=size)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
@@ -129,12 +130,12 @@ def to_blocks(encoded: DataFrame, lengths: np.ndarray) -> DataFrame:
 
     ``file`` numbers the ranges of ids in order and ``block`` the blocks within one.
     """
-    codes, end = canonical_codes(lengths), np.array([END_ID], "<u4").tobytes()
+    codes, end = canonical_codes(lengths), np.array([END_ID], IDS).tobytes()
     ship_by_value()
 
     def block(file: int, number: int, docs: list[int], ids: list[bytes]) -> pa.RecordBatch:
-        bits, checkpoints = write_bits(np.frombuffer(b"".join(ids), "<u4"), lengths, codes)
-        sizes = [len(x) // 4 for x in ids]
+        bits, checkpoints = write_bits(np.frombuffer(b"".join(ids), IDS), lengths, codes)
+        sizes = [len(x) // 2 for x in ids]
         row = (file, number, docs, sizes, sum(sizes), checkpoints, bits)
         types = (pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(),
                  pa.binary(), pa.binary())
@@ -147,7 +148,7 @@ def to_blocks(encoded: DataFrame, lengths: np.ndarray) -> DataFrame:
             for doc, found in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "ids")), strict=True):
                 docs.append(doc)
                 ids.append((found or b"") + end)
-                held += len(ids[-1]) // 4
+                held += len(ids[-1]) // 2
                 if held >= BLOCK_IDS:
                     yield block(file, number, docs, ids)
                     number, docs, ids, held = number + 1, [], [], 0
@@ -191,7 +192,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> np.ndarra
     """
     from tokenizers import Tokenizer
     spark, size = docs.sparkSession, Tokenizer.from_file(tokenizer).get_vocab_size()
-    encode(docs, tokenizer).write.mode("overwrite").parquet(f"{folder}/ids")
+    if size > 1 << MAX_BITS:
+        raise ValueError(f"{tokenizer} has over {1 << MAX_BITS} ids")
+    encode(docs, tokenizer, IDS).write.mode("overwrite").parquet(f"{folder}/ids")
     encoded = spark.read.parquet(f"{folder}/ids")
     counts = count_ids(encoded, size)
     counts[END_ID] += encoded.count()

@@ -31,29 +31,54 @@ MAX_WORDS = 700_000
 
 PUNCTUATION = "!#$%&*+,-./:;<=>?@\\^_`|~()[]{}\""
 
+# Byte-level tokenizers write each UTF-8 byte as one printable character: as
+# itself where Latin-1 prints it, else as the next character from U+0100 on.
+PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARS = [*range(256)]
+for _n, _byte in enumerate(sorted({*range(256)} - PRINTED)):
+    BYTE_CHARS[_byte] = 256 + _n
+
 
 def tokenizer_path(name: str = TOKENIZER) -> str:
     """A tokenizer file in the folder named by ``TOKENIZER_DIR``."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def latin(text: str) -> bool:
+    """Whether a text is letters of the Latin blocks below U+0250 only, and not empty."""
+    return text.isalpha() and max(text) < "\u0250"
+
+
 class WordTable(dict):
-    """Maps a word's UTF-8 bytes to its ids as little-endian unsigned 32-bit integers."""
+    """Maps a word's UTF-8 bytes to its ids as little-endian unsigned 32-bit integers.
+
+    For byte-level BPE tokenizers with word ends, which lower-case text and drop white space.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
-        """Encode a new word; punctuation after a Latin letter is always a part of its own."""
+        """Encode a new word.
+
+        Punctuation after a Latin letter is always a part of its own, and a
+        word of Latin letters needs no further splitting or normalising.
+        """
         text = word.decode()
         stem = text.rstrip(PUNCTUATION)
-        if len(stem) < len(text) and stem and stem[-1] < "\u0250" and stem[-1].isalpha() and "<|" not in text:
+        if len(stem) < len(text) and latin(stem[-1:]) and "<|" not in text:
             found = self[stem.encode()] + self[text[len(stem):].encode()]
         else:
-            found = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            plain = text.lower()
+            if latin(plain):
+                ids = [t.id for t in self.model.tokenize(plain.encode().decode("latin-1").translate(BYTE_CHARS))]
+            else:
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            found = array("I", ids).tobytes()
         self[word] = found
         return found
 
@@ -100,8 +125,8 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Re
             yield batch.slice(at, rows)
 
 
-def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``doc_id`` and ``ids`` (binary, little-endian unsigned 32-bit) of every row of ``docs``.
+def encode(docs: DataFrame, tokenizer: str, kind: str = "<u4") -> DataFrame:
+    """``doc_id`` and ``ids`` (binary, little-endian unsigned 32-bit or another NumPy ``kind``) of every row.
 
     ``tokenizer`` is the path of a tokenizer file.  Null and empty texts have
     no ids; rows with a null or repeated ``doc_id`` are encoded like any other.
@@ -113,6 +138,8 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
         table = word_table(tokenizer)
         for batch in slices(batches):
             ids = [table.encode(t) for t in batch.column("text").to_pylist()]
+            if kind != "<u4":
+                ids = [np.frombuffer(x, "<u4").astype(kind).tobytes() for x in ids]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())],
                                              ["doc_id", "ids"])
 
