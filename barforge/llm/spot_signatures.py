@@ -9,7 +9,6 @@ pairs.
 
 from __future__ import annotations
 
-import bisect
 from base64 import b64decode, b64encode
 from collections.abc import Iterator
 
