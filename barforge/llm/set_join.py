@@ -227,10 +227,11 @@ def near_copies(docs: DataFrame, rule: Rule = RULE) -> DataFrame:
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "set-join")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    map_rows(docs, "doc_id long, n_shingles long, set_id long, keys array<long>", lambda b: index_sets(b, rule)).write.mode(
-        "overwrite").parquet(f"{folder}/index")
+    keyed = map_rows(docs, "doc_id long, n_shingles long, set_id long, keys array<long>",
+                     lambda batch: index_sets(batch, rule))
+    keyed.drop("keys").write.mode("overwrite").parquet(f"{folder}/index")
     index = spark.read.parquet(f"{folder}/index")
-    postings = index.select("set_id", F.explode("keys").alias("key"))
+    postings = keyed.select("set_id", F.explode("keys").alias("key"))     # made again: keys outweigh texts
     met = components(meetings(postings), f"{folder}/met")
 
     classes = index.where("n_shingles > 0").groupBy("set_id").agg(
