@@ -429,22 +429,25 @@ def auto_arima(x: np.ndarray, horizon: int, fixed: tuple | None = None,
         w = np.diff(xs_d, n=int(dd), axis=1) if dd else xs_d
         flat_d = flat[sel]
         if flat_d.any():
-            # Constant after differencing: continue it exactly (mean of the differences).
+            # Constant after differencing: continue it exactly (last value, or mean of the differences).
             fr = np.where(flat_d)[0]
             level = np.repeat(w[fr].mean(axis=1, keepdims=True), horizon, axis=1)
-            res["forecast"][rows[fr]] = undifference(xs_d[fr], int(dd), level) if dd else level
+            res["forecast"][rows[fr]] = (undifference(xs_d[fr], int(dd), level) if dd
+                                         else np.repeat(w[fr, -1:], horizon, axis=1))
             res["status"][rows[fr]] = "constant"
             res["constant"][rows[fr]] = dd > 0
         fit_rows = np.where(~flat_d)[0]
         if not len(fit_rows):
             continue
-        wf = w[fit_rows]
+        # Fit around the mean, so that the price level cannot sway the coefficients.
+        level = w[fit_rows].mean(axis=1, keepdims=True) if dd == 0 else 0.0
+        wf = w[fit_rows] - level
         if fixed is None:
             orders, aic, fw = stepwise_fit(wf, int(dd), horizon)
         else:
             orders = [(fixed[0], fixed[2], with_constant and dd <= 1)] * len(fit_rows)
             fw, aic = fit_order(wf, orders, fixed[0], horizon)
-        fc = undifference(xs_d[fit_rows], int(dd), fw)
+        fc = undifference(xs_d[fit_rows], int(dd), fw + level)
         good = np.isfinite(aic) & np.isfinite(fc).all(axis=1)
         target = rows[fit_rows]
         res["forecast"][target] = np.where(good[:, None], fc, np.nan)
