@@ -4,7 +4,9 @@ Sets are kept in the order of their elements' hashes.  Two sets of likeness 0.9
 differ in few elements, so if that order is cut into more blocks than they can
 differ in, one block at the same position is equal in both.  Index lists hold
 such blocks by size class, position and content; a set meets only the lists
-that its own blocks name and skips all others.
+that its own blocks name and skips all others.  As there are some blocks to
+spare, linked sets have several lists in common, and each set also skips its
+longest lists: a passage that many texts share then brings none together.
 
 Sets that meet form groups.  In a group one set's answers are computed in full
 and those of the others derived from them: sets linked to it belong together
@@ -19,14 +21,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barforge.config import run_folder, ship_by_value
 from barforge.llm.columns import read_documents
 from barforge.llm.window_hashes import map_rows, mix, window_hashes, word_hashes
 
-SPARE = 2               # blocks beyond the possible differences, so that empty blocks need no list
+SPARE = 2               # blocks beyond the possible differences, and one more for every
+SPARE_STEP = 4          # so many differences: as many lists can be skipped
 GROUP_BLOCK = 1000      # sets of one group that a task compares with as many others
 
 MARK = np.uint64(0xD6E8FEB86659FD93)
@@ -59,35 +62,58 @@ def size_classes(most: int, percent: int) -> list[int]:
     return bounds
 
 
-def block_keys(elements: np.ndarray, percent: int) -> np.ndarray:
-    """The index lists of a set: its own size class's, and the next smaller one's."""
-    bounds, keys = size_classes(len(elements), percent), []
+def block_keys(elements: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
+    """The index lists of a set, its own size class's and the next smaller one's, and how many of them it can skip."""
+    bounds, lists = size_classes(len(elements), percent), []
     own, mixed = len(bounds) - 2, np.concatenate([[np.uint64(0)], np.cumsum(mix(elements, MARK))])
     for k in {own, max(own - 1, 0)}:
         # The smaller of two linked sets bounds how many elements only one of them has.
         differ = (bounds[k + 1] - 1) * (100 - percent) // percent
         if not differ:
             continue        # linked sets of this class are equal
-        blocks = differ + 1 + SPARE
+        spare = SPARE + differ // SPARE_STEP
+        blocks = differ + 1 + spare
         cuts = np.searchsorted(elements >> np.uint64(32), -(-(np.arange(blocks + 1) << 32) // blocks))
         filled = np.diff(cuts) > 0
-        if blocks - filled.sum() > SPARE:
-            filled[:] = True
+        skip = spare - int(blocks - filled.sum())       # an empty block needs no list, but counts as skipped
+        if skip < 0:
+            filled[:], skip = True, 0
         content = mixed[cuts[1:]] - mixed[cuts[:-1]]
         places = (np.arange(blocks) + (k << 32)).astype(np.uint64)
-        keys.append(mix(content, places)[filled])
-    return np.concatenate(keys) if keys else np.empty(0, np.uint64)
+        lists.append((skip, mix(content, places)[filled].view(np.int64)))
+    return lists
 
 
 def index_sets(batch: pa.RecordBatch, rule: Rule) -> list:
-    """``doc_id, n_shingles, set_id, keys`` for every document; equal sets have equal ids."""
-    sizes, ids, keys = [], [], []
+    """``doc_id, n_shingles, set_id`` for every document; equal sets have equal ids."""
+    sizes, ids = [], []
     for text in batch.column("text").to_pylist():
         elements = ngram_set(text, rule)
         sizes.append(len(elements))
         ids.append(int(mix(mix(elements, MARK).sum(keepdims=True), np.uint64(len(elements))).view(np.int64)[0]))
-        keys.append(block_keys(elements, rule.percent).view(np.int64) if len(elements) else [])
-    return [batch.column("doc_id"), sizes, ids, keys]
+    return [batch.column("doc_id"), sizes, ids]
+
+
+def list_blocks(batch: pa.RecordBatch, rule: Rule) -> list:
+    """``set_id, skip, key`` for every index list of every set."""
+    ids, skips, keys = [], [], [np.empty(0, np.int64)]
+    for set_id, text in zip(batch.column("set_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+        for skip, own in block_keys(ngram_set(text, rule), rule.percent):
+            ids.append(np.full(len(own), set_id, np.int64))
+            skips.append(np.full(len(own), skip, np.int32))
+            keys.append(own)
+    return [np.concatenate([keys[0], *ids]), np.concatenate([np.empty(0, np.int32), *skips]), np.concatenate(keys)]
+
+
+def short_lists(postings: DataFrame) -> DataFrame:
+    """``set_id, key`` of the lists that sets have in common, without each set's ``skip`` longest.
+
+    Linked sets share more lists than either skips.  Both rank lists alike, so
+    the shortest one that they share stays with both.
+    """
+    shared = postings.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
+    longest = Window.partitionBy("set_id", "skip").orderBy(F.desc("n"), "key")
+    return shared.withColumn("nth", F.row_number().over(longest)).where("nth > skip").select("set_id", "key")
 
 
 def meetings(postings: DataFrame) -> DataFrame:
@@ -227,15 +253,15 @@ def near_copies(docs: DataFrame, rule: Rule = RULE) -> DataFrame:
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "set-join")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    keyed = map_rows(docs, "doc_id long, n_shingles long, set_id long, keys array<long>",
-                     lambda batch: index_sets(batch, rule))
-    keyed.drop("keys").write.mode("overwrite").parquet(f"{folder}/index")
+    map_rows(docs, "doc_id long, n_shingles long, set_id long",
+             lambda batch: index_sets(batch, rule)).write.mode("overwrite").parquet(f"{folder}/index")
     index = spark.read.parquet(f"{folder}/index")
-    postings = keyed.select("set_id", F.explode("keys").alias("key"))     # made again: keys outweigh texts
-    met = components(meetings(postings), f"{folder}/met")
-
     classes = index.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
+    once = docs.join(classes.select("doc_id", "set_id"), "doc_id").select("set_id", "text")
+    postings = map_rows(once, "set_id long, skip int, key long", lambda batch: list_blocks(batch, rule))
+    met = components(meetings(short_lists(postings)), f"{folder}/met")
+
     nodes = met.unionByName(met.select(F.col("root").alias("node"), "root").distinct())
     members = nodes.join(classes, nodes["node"] == classes["set_id"])
     counted = members.join(members.groupBy("root").agg(F.count("*").alias("n")), "root")
