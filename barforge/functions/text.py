@@ -17,7 +17,9 @@ def two_decimals(x: Column) -> Column:
     "2.67".  ``x * 100`` is computed as a rounded product plus its exact error
     (Dekker's product with a Veltkamp split), so a product that lands exactly
     on a half is resolved by the sign of the error.  The minus sign is kept
-    ("-0.00" for small negatives).  Null and non-finite values give null.
+    ("-0.00" for small negatives).  From 1e15 on the whole part is split off,
+    which is exact; from 2^63 on only the shortest digits that tell the double
+    from others are given, then zeros.  Null and non-finite values give null.
     """
     p = x * F.lit(100.0)
     c = x * F.lit(_SPLIT)
@@ -33,5 +35,9 @@ def two_decimals(x: Column) -> Column:
     body = F.concat((mag / 100).cast("long").cast("string"), F.lit("."),
                     F.lpad((mag % 100).cast("string"), 2, "0"))
     text = F.when(x < 0, F.concat(F.lit("-"), body)).otherwise(body)
-    finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(1e15))
-    return F.when(finite, text)
+    size = F.abs(x)
+    whole = F.floor(size)
+    large = F.concat(F.when(x < 0, "-").otherwise(""), whole.cast("string"), F.lit("."),
+                     F.lpad(F.rint((size - whole) * 100).cast("long").cast("string"), 2, "0"))
+    return (F.when(size < F.lit(1e15), text).when(size < F.lit(2.0**63), large)
+             .when(size < F.lit(float("inf")), F.format_string("%.2f", x)))

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 ORDER = ["timestamp", "partition", "offset"]
@@ -62,12 +63,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def current_table(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+def current_table(spark: SparkSession, path: str, before: int | None = None,
+                  schema: T.StructType | None = None) -> DataFrame:
     """The table at ``path``: for every day, the rows of its latest version.
 
-    With ``before``, only versions older than it are considered.
+    With ``before``, only versions older than it are considered.  A table
+    without rows can be read only with its ``schema``.
     """
-    versions = spark.read.parquet(path)
+    versions = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     if before is not None:
         versions = versions.where(F.col("version") < before)
     latest = versions.groupBy("day").agg(F.max("version").alias("_latest"))
@@ -105,6 +108,6 @@ def upsert_table(spark: SparkSession, merged: DataFrame, path: str, keys: list[s
         current = current.join(touched, "day", "left_semi").drop("version")
         combined = _combine(current.drop("day").unionByName(update.drop("day")), keys, values)
         update = combined.withColumn("day", F.to_date(time_col))
-    (update.withColumn("version", F.lit(version)).write.mode("append")
-     .partitionBy("version", "day").parquet(path))
-    return current_table(spark, path).select(*keys, *values, "revisions")
+    update = update.withColumn("version", F.lit(version))
+    update.write.mode("append").partitionBy("version", "day").parquet(path)
+    return current_table(spark, path, schema=update.schema).select(*keys, *values, "revisions")

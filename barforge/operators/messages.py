@@ -66,7 +66,7 @@ def decode_bar_messages(messages: DataFrame, deduplicate: bool = True) -> DataFr
     """
     text = as_text("value")
     base = messages.select(*ENVELOPE_OUT, text.alias("_text")).where(is_json_object(F.col("_text")))
-    flat = parse_flat(base, F.col("_text"), _BAR_TEXT, ENVELOPE_OUT, STRICT_NUMBERS)
+    flat = parse_flat(base, F.col("_text"), _BAR_TEXT, ENVELOPE_OUT, STRICT_NUMBERS, checked=True)
     out = flat.select(*ENVELOPE_OUT, "symbol", _instant("event_ts").alias("event_ts"),
                       "open", "high", "low", "close", "vol")
     return distinct_records(out) if deduplicate else out
@@ -76,7 +76,7 @@ def decode_forecast_messages(messages: DataFrame, deduplicate: bool = True) -> D
     """Forecast messages as typed rows; the text "NaN" inside arrays is NaN."""
     text = as_text("value")
     base = messages.select(*ENVELOPE_OUT, text.alias("_text")).where(is_json_object(F.col("_text")))
-    flat = parse_flat(base, F.col("_text"), _FORECAST_TEXT, ENVELOPE_OUT)
+    flat = parse_flat(base, F.col("_text"), _FORECAST_TEXT, ENVELOPE_OUT, checked=True)
     out = flat.select(*ENVELOPE_OUT, "symbol",
                       _instant("event_ts").alias("event_ts"),
                       _instant("window_end_time").alias("window_end_time"),

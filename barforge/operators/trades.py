@@ -9,7 +9,7 @@ frame is parsed with the original names and renamed by position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barforge import schemas
@@ -20,6 +20,12 @@ TRADE_COLUMNS = ["frame_id", "symbol", "price", "quantity", "event_time", "trade
                  "is_buyer_maker", "ingest_time"]
 
 
+def _number(name: str) -> Column:
+    """Decimal text, or the text NaN, as a double; else null (a bare cast also takes ``1.5d`` and ``0x1p3``)."""
+    text = F.trim(F.col(name))
+    return F.when(text.rlike(r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)$"), text.try_cast("double"))
+
+
 def normalize_trades(frames: DataFrame) -> DataFrame:
     """One tick row per frame whose payload is a JSON object; nothing parseable dropped.
 
@@ -32,11 +38,11 @@ def normalize_trades(frames: DataFrame) -> DataFrame:
     base = (frames.select("frame_id", "payload", "recv_ts")
             .where(is_json_object(F.col("payload"))))
     flat = parse_flat(base, F.col("payload"), schemas.TRADE_FRAME, ["frame_id", "recv_ts"],
-                      STRICT_NUMBERS, rename=schemas.TRADE_FRAME_RENAMED)
+                      STRICT_NUMBERS, rename=schemas.TRADE_FRAME_RENAMED, quoted="s", checked=True)
     return flat.select(
         "frame_id", "symbol",
-        F.col("price_text").try_cast("double").alias("price"),
-        F.col("quantity_text").try_cast("double").alias("quantity"),
+        _number("price_text").alias("price"),
+        _number("quantity_text").alias("quantity"),
         "event_time", "trade_time", "trade_id", "is_buyer_maker",
         ts_to_millis(F.col("recv_ts")).alias("ingest_time"))
 
@@ -59,11 +65,11 @@ def trade_messages(frames: DataFrame) -> DataFrame:
                           F.lower(F.substring_index("stream", "@", 1)).alias("key"))
             .where(is_json_object(F.col("payload"))))
     flat = parse_flat(base, F.col("payload"), schemas.TRADE_FRAME, ["frame_id", "recv_ts", "key"],
-                      STRICT_NUMBERS, rename=schemas.TRADE_FRAME_RENAMED)
+                      STRICT_NUMBERS, rename=schemas.TRADE_FRAME_RENAMED, quoted="s", checked=True)
     value = F.to_json(F.struct(
         "symbol",
-        F.col("price_text").try_cast("double").alias("price"),
-        F.col("quantity_text").try_cast("double").alias("quantity"),
+        _number("price_text").alias("price"),
+        _number("quantity_text").alias("quantity"),
         "event_time", "trade_time", "trade_id", "is_buyer_maker",
         ts_to_millis(F.col("recv_ts")).alias("ingest_time")))
     return flat.select("frame_id", "key", value.alias("value"))

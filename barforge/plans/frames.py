@@ -41,5 +41,6 @@ def backfill_bars_from_frames(spark: SparkSession, tables_dir: str) -> DataFrame
     ticks = trade_ops.frame_ticks(trade_ops.normalize_trades(_frames(spark, tables_dir)))
     bars = bar_ops.ohlcv_bars(ticks, 1, deduplicate=False)
     path = run_folder(spark, "bar-backfill")
-    bars.withColumn("day", F.to_date("event_ts")).write.mode("overwrite").partitionBy("day").parquet(path)
-    return spark.read.parquet(path).drop("day")
+    dated = bars.withColumn("day", F.to_date("event_ts"))
+    dated.write.mode("overwrite").partitionBy("day").parquet(path)
+    return spark.read.schema(dated.schema).parquet(path).select(*bars.columns)

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -66,14 +68,21 @@ def run_to_end(writer, checkpoint: str, *, query_name: str | None = None) -> Str
     return q
 
 
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """All rows written by :func:`batch_writer`, with their ``batch`` id column."""
-    try:
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """All rows written by :func:`batch_writer` or :func:`latest_writer`, with their ``batch`` id column.
+
+    With ``schema`` (of the rows without ``batch``), a stream that had nothing
+    to write gives no rows; any other failure to read is an error.
+    """
+    if schema is None:
         return spark.read.parquet(path)
-    except Exception:
-        if schema is None:
+    stored = T.StructType([*schema.fields, T.StructField("batch", T.IntegerType())])
+    try:
+        return spark.read.schema(stored).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema).withColumn("batch", F.lit(0).cast("int"))
+        return spark.createDataFrame([], stored)
 
 
 def progress_watermarks(spark: SparkSession, queries: list[StreamingQuery]) -> DataFrame:
