@@ -8,7 +8,7 @@ broker the same operators run on ``read_topic_stream(kafka=...)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barforge import schemas
@@ -25,8 +25,7 @@ from barforge.sources.replay import Replay, stage_replay, stage_slices
 from barforge.sources.topics import read_table, read_topic_stream
 from barforge.streaming import bars as sbars
 from barforge.streaming import state as sstate
-from barforge.streaming.runner import (batch_writer, latest_writer, progress_watermarks, read_batches,
-                                       run_to_end, start)
+from barforge.streaming.runner import batch_writer, latest_writer, read_batches, run_to_end, start
 
 FRAME_SCHEMA = "frame_id bigint, conn_id int, stream string, recv_ts timestamp, payload string"
 
@@ -71,7 +70,7 @@ def run_bar_stream(spark: SparkSession, replay: Replay, out: str, mode: str = "a
     ticks = sbars.stream_ticks(_source(spark, replay))
     bars = sbars.bars_from_windows(sbars.bar_windows(ticks, 1, delay_seconds))
     writer = bars.writeStream.outputMode(mode).foreachBatch(_publish_bars(out))
-    return run_to_end(writer, checkpoint or f"{out}/_checkpoint")
+    return run_to_end(writer, checkpoint or f"{out}/_checkpoint", chained=False)
 
 
 def stream_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,71 +92,30 @@ def stream_bars_update(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("symbol", "event_ts", "_v.open", "_v.high", "_v.low", "_v.close", "_v.vol"))
 
 
-def _batch_of_each_slice(spark: SparkSession, replay: Replay, progress: DataFrame):
-    """Map replay slices to micro-batch ids when they correspond one to one.
+def late_ticks(spark: SparkSession, replay: Replay, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
+    """Ticks that the bar stream leaves out, because the watermark had reached the end of their bar.
 
-    Each data batch must have read exactly one slice, in order: the input row
-    counts of the data batches have to equal the slice sizes.  Returns a
-    small (slice, batch id) DataFrame, or None when they do not correspond.
+    A query that only notes each tick's micro-batch reads the same replay with
+    the same limits, so its batches are those of the bar stream.  The
+    ``watermark`` of a batch is the largest event time of all earlier ones
+    minus the delay.
     """
-    files = spark.read.parquet(replay.path)
-    if "replay_slice" not in files.columns:
-        return None
-    sizes = [(r["replay_slice"], r["count"]) for r in
-             files.groupBy("replay_slice").count().orderBy("replay_slice").collect()]
-    batches = [(r["batch_id"], r["input_rows"]) for r in
-               progress.where("input_rows > 0").orderBy("batch_id").collect()]
-    if [n for _, n in sizes] != [n for _, n in batches]:
-        return None
-    pairs = [(s_, b) for (s_, _), (b, _) in zip(sizes, batches)]
-    return spark.createDataFrame(pairs, "replay_slice int, batch_id long")
-
-
-def late_ticks(spark: SparkSession, replay: Replay, progress: DataFrame) -> DataFrame:
-    """Ticks that reached the bar stream after the watermark had passed their bar.
-
-    Each tick's micro-batch is taken from its replay slice when slices and
-    data batches correspond one to one; otherwise a tick-tagging query reads
-    the same replay with the same micro-batch limits, so its batch ids are
-    the bar query's.  ``watermark`` is the watermark of the tick's
-    micro-batch (largest event time of earlier batches minus the delay);
-    every returned tick's bar ends at or before it.  ``dropped`` marks the
-    ticks the aggregation actually discarded: Spark filters late input
-    against the previous batch's watermark, so a tick is dropped once its bar
-    closed before the batch ahead of its own; the count of dropped ticks
-    equals Spark's ``numRowsDroppedByWatermark``.
-    """
-    cols = ["partition", "offset", "symbol", "event_ts", bar_end(F.col("event_ts"), 1).alias("bar_end")]
-    mapping = _batch_of_each_slice(spark, replay, progress)
-    if mapping is not None:
-        files = spark.read.parquet(replay.path)
-        rows = tick_ops.parse_tick_rows(files, ["topic", "partition", "offset", "replay_slice"])
-        ok = F.col("event_ts").isNotNull()
-        for c in tick_ops.REQUIRED:
-            ok = ok & F.col(c).isNotNull()
-        tagged = rows.where(ok).select(*cols, "replay_slice").join(
-            F.broadcast(mapping), "replay_slice").drop("replay_slice")
-    else:
-        tagged_path = run_folder(spark, "tick-batches")
-        ticks = sbars.stream_ticks(_source(spark, replay)).select(*cols)
-        run_to_end(ticks.writeStream.foreachBatch(batch_writer(tagged_path)), f"{tagged_path}/_checkpoint")
-        tagged = spark.read.parquet(tagged_path).withColumnRenamed("batch", "batch_id")
-    marks = progress.select("batch_id", "watermark")
-    prev = progress.select((F.col("batch_id") + 1).alias("batch_id"),
-                           F.col("watermark").alias("_prev"))
-    return (tagged.join(F.broadcast(marks), "batch_id").join(F.broadcast(prev), "batch_id", "left")
-            .where(F.col("bar_end") <= F.col("watermark"))
-            .select("partition", "offset", "symbol", "event_ts", "bar_end", "batch_id", "watermark",
-                    F.coalesce(F.col("bar_end") <= F.col("_prev"), F.lit(False)).alias("dropped")))
+    path = run_folder(spark, "tick-batches")
+    ticks = sbars.stream_ticks(_source(spark, replay)).select(
+        "partition", "offset", "symbol", "event_ts", bar_end(F.col("event_ts"), 1).alias("bar_end"))
+    run_to_end(ticks.writeStream.foreachBatch(batch_writer(path)), f"{path}/_checkpoint")
+    tagged = read_batches(spark, path, ticks.schema).withColumnRenamed("batch", "batch_id")
+    # One row a micro-batch.
+    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    marks = tagged.groupBy("batch_id").agg(F.max("event_ts").alias("_last")).select(
+        "batch_id", (F.max("_last").over(earlier) - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("watermark"))
+    return (tagged.join(marks, "batch_id").where(F.col("bar_end") <= F.col("watermark"))
+            .select("partition", "offset", "symbol", "event_ts", "bar_end", "batch_id", "watermark"))
 
 
 def stream_late_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticks the bar stream drops as late, with the day replayed in 24 hourly micro-batches."""
-    replay = _replay(spark, tables_dir, "tick_msgs", slices=24)
-    out = run_folder(spark, "stream-bars-late")
-    q = run_bar_stream(spark, replay, out, "append")
-    progress = progress_watermarks(spark, [q])
-    return late_ticks(spark, replay, progress)
+    return late_ticks(spark, _replay(spark, tables_dir, "tick_msgs", slices=24))
 
 
 def stream_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,7 +126,7 @@ def stream_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = sbars.feature_windows(windows)
     run_to_end(feats.writeStream.outputMode("append").foreachBatch(batch_writer(out)),
                f"{out}/_checkpoint")
-    return read_batches(spark, out).drop("batch")
+    return read_batches(spark, out, feats.schema).drop("batch")
 
 
 def stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,19 +136,8 @@ def stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_folder(spark, "replay-restart")
     files = max(spark.sparkContext.defaultParallelism, 1)
     out = run_folder(spark, "stream-restart")
-    ckpt = f"{out}/_checkpoint"
-    replay = Replay(path, 2, files)
-    for i in stage_slices(src, path, order_col="timestamp", slices=2, files_per_slice=files):
-        ticks = sbars.stream_ticks(_source(spark, replay))
-        bars = sbars.bars_from_windows(sbars.bar_windows(ticks))
-        writer = bars.writeStream.outputMode("append").foreachBatch(_publish_bars(out))
-        writer = writer.option("checkpointLocation", ckpt)
-        if i == 0:
-            # Stop after one micro-batch, before the watermark advances.
-            q = start(writer.trigger(once=True), spark)
-            q.awaitTermination()
-        else:
-            run_to_end(writer, ckpt)
+    for _ in stage_slices(src, path, order_col="timestamp", slices=2, files_per_slice=files):
+        run_bar_stream(spark, Replay(path, 2, files), out)
     return read_batches(spark, f"{out}/rows", schemas.BAR).drop("batch")
 
 
@@ -217,6 +164,11 @@ def _forecast_rows(feats: DataFrame) -> DataFrame:
                          F.col("_fit.forecast").alias("forecast"))
 
 
+FORECAST_ROWS = (
+    "symbol string, event_ts timestamp, last_bar_ts timestamp, past_30 array<double>, sma_30 double, "
+    "vol_30 double, bar_duration_seconds long, forecast array<double>")
+
+
 def run_tick_hub(spark: SparkSession, replay: Replay, out: str, once: bool = False):
     """Bars (update mode) and forecasts (append mode) from one tick stream, run together.
 
@@ -233,7 +185,7 @@ def run_tick_hub(spark: SparkSession, replay: Replay, out: str, once: bool = Fal
     bars_q = start(sbars.bars_from_windows(windows).writeStream.outputMode("update")
                    .foreachBatch(batch_writer(f"{out}/bars-topic", msg_ops.encode_bars))
                    .option("checkpointLocation", f"{out}/_bars_checkpoint")
-                   .trigger(**trigger), spark)
+                   .trigger(**trigger), spark, chained=False)
 
     def publish(df, batch_id):
         df = df.persist()
@@ -262,14 +214,15 @@ def run_tick_hub(spark: SparkSession, replay: Replay, out: str, once: bool = Fal
 def tick_hub_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars and forecasts published from the tick stream; returns the forecast rows.
 
-    The bar query's per-batch watermark and late-tick drop counts are written
-    beside the outputs as ``late-report``.
+    The number of ticks that the bars leave out as late, by micro-batch, is
+    written beside the outputs as ``late-report``.
     """
     replay = _replay(spark, tables_dir, "tick_msgs")
     out = run_folder(spark, "tick-hub")
-    bars_q, _ = run_tick_hub(spark, replay, out)
-    progress_watermarks(spark, [bars_q]).write.mode("overwrite").parquet(f"{out}/late-report")
-    rows = read_batches(spark, f"{out}/forecasts").drop("batch")
+    run_tick_hub(spark, replay, out)
+    late = late_ticks(spark, replay).groupBy("batch_id", "watermark").agg(F.count("*").alias("late_ticks"))
+    late.write.mode("overwrite").parquet(f"{out}/late-report")
+    rows = read_batches(spark, f"{out}/forecasts", FORECAST_ROWS).drop("batch")
     return rows.withColumn("forecast", F.transform("forecast", lambda v: F.coalesce(v, F.lit(float("nan")))))
 
 
@@ -289,6 +242,21 @@ def _run_retention(spark: SparkSession, tables_dir: str, table: str, decode, vie
     return out
 
 
+RETAINED_BARS = "symbol string, t timestamp, open double, high double, low double, close double, rn int"
+RETAINED_FORECASTS = (
+    "symbol string, last_actual_time timestamp, forecast_values array<double>, bar_duration_seconds long, rn int")
+
+
+def _latest_bars(spark: SparkSession, path: str) -> DataFrame:
+    return read_batches(spark, f"{path}/latest", RETAINED_BARS).drop("batch")
+
+
+def _latest_forecasts(spark: SparkSession, path: str) -> DataFrame:
+    snaps = read_batches(spark, f"{path}/latest", RETAINED_FORECASTS).drop("batch")
+    return snaps.withColumn("forecast_values", F.transform(
+        "forecast_values", lambda v: F.coalesce(v, F.lit(float("nan")))))
+
+
 def _decode_bars_stream(msgs: DataFrame) -> DataFrame:
     return msg_ops.decode_bar_messages(msgs, deduplicate=False)
 
@@ -300,15 +268,13 @@ def _decode_forecasts_stream(msgs: DataFrame) -> DataFrame:
 def _retained_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _run_retention(spark, tables_dir, "bar_msgs", _decode_bars_stream, srv.bar_view,
                          sstate.retain_recent_bars, "retained-bars")
-    return spark.read.parquet(f"{out}/latest").drop("batch")
+    return _latest_bars(spark, out)
 
 
 def _retained_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _run_retention(spark, tables_dir, "forecast_msgs", _decode_forecasts_stream,
                          srv.forecast_view, sstate.retain_recent_forecasts, "retained-forecasts")
-    snaps = spark.read.parquet(f"{out}/latest").drop("batch")
-    return snaps.withColumn("forecast_values", F.transform(
-        "forecast_values", lambda v: F.coalesce(v, F.lit(float("nan")))))
+    return _latest_forecasts(spark, out)
 
 
 def stream_recent_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,52 +296,30 @@ def refresh_watchlist(watchlist: DataFrame, bars: DataFrame, forecasts: DataFram
                        "has_forecast", summary.alias("summary"))
 
 
-RETAINED_BARS = ("t timestamp, open double, high double, low double, close double, rn int, "
-                 "batch int, symbol string")
-
-
 def watchlist_refresher(spark: SparkSession, watchlist: DataFrame, bars_path: str,
-                        forecasts_path: str, out: str, trigger_seconds: int | None = 10):
-    """A query that recomputes the watchlist rows whenever retained bars changed.
+                        forecasts_path: str, out: str, trigger_seconds: int = 10):
+    """A query that recomputes the watchlist rows every ``trigger_seconds`` seconds.
 
-    It watches the retained-bar snapshot table as a file stream; each trigger
-    (every ``trigger_seconds`` seconds, or once with ``None``) reads the
-    newest snapshots of both retention outputs and writes the watchlist rows
+    A clock drives it, so new forecasts show without new bars.  Each refresh
+    reads the newest snapshots of both retention outputs and writes the rows
     to ``out/batch=<id>``.  Returns the started query.
     """
-    def refresh(_, batch_id):
-        bars = spark.read.parquet(f"{bars_path}/latest").drop("batch")
-        fcs = spark.read.parquet(f"{forecasts_path}/latest").drop("batch")
-        fcs = fcs.withColumn("forecast_values", F.transform(
-            "forecast_values", lambda v: F.coalesce(v, F.lit(float("nan")))))
-        rows = refresh_watchlist(watchlist, bars, fcs)
-        rows.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+    def rows(_: DataFrame) -> DataFrame:
+        return refresh_watchlist(watchlist, _latest_bars(spark, bars_path), _latest_forecasts(spark, forecasts_path))
 
-    changes = spark.readStream.schema(RETAINED_BARS).parquet(f"{bars_path}/latest")
-    writer = changes.writeStream.foreachBatch(refresh).option("checkpointLocation", f"{out}/_checkpoint")
-    if trigger_seconds:
-        return start(writer.trigger(processingTime=f"{trigger_seconds} seconds"), spark)
-    return start(writer.trigger(availableNow=True), spark)
+    clock = spark.readStream.format("rate").load()
+    writer = clock.writeStream.foreachBatch(batch_writer(out, rows)).option("checkpointLocation", f"{out}/_checkpoint")
+    return start(writer.trigger(processingTime=f"{trigger_seconds} seconds"), spark)
 
 
 def stream_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watchlist rows and summaries recomputed from the retained bar and forecast state.
 
-    The retention streams consume their topics first; the refresh then runs
-    once on demand (a live dashboard starts :func:`watchlist_refresher` with a
-    10-second trigger instead).  The last trigger's rows are returned.
+    The retention streams consume their topics first, then the rows are made
+    once; a live dashboard starts :func:`watchlist_refresher` instead.
     """
-    bars_out = _run_retention(spark, tables_dir, "bar_msgs", _decode_bars_stream, srv.bar_view,
-                              sstate.retain_recent_bars, "retained-bars")
-    fc_out = _run_retention(spark, tables_dir, "forecast_msgs", _decode_forecasts_stream,
-                            srv.forecast_view, sstate.retain_recent_forecasts, "retained-forecasts")
-    out = run_folder(spark, "watchlist-refresh")
-    watch = read_table(spark, tables_dir, "watchlist")
-    q = watchlist_refresher(spark, watch, bars_out, fc_out, out, trigger_seconds=None)
-    q.awaitTermination()
-    snaps = spark.read.parquet(out)
-    last = snaps.agg(F.max("batch").alias("b"))
-    return snaps.join(F.broadcast(last), snaps["batch"] == last["b"]).drop("batch", "b")
+    bars, forecasts = _retained_bars(spark, tables_dir), _retained_forecasts(spark, tables_dir)
+    return refresh_watchlist(read_table(spark, tables_dir, "watchlist"), bars, forecasts)
 
 
 def stream_bar_table(spark: SparkSession, replay: Replay, table: str, checkpoint: str):

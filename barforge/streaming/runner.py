@@ -37,7 +37,7 @@ def latest_writer(path: str, key: str):
     return write
 
 
-def start(writer, spark: SparkSession | None = None) -> StreamingQuery:
+def start(writer, spark: SparkSession | None = None, chained: bool = True) -> StreamingQuery:
     """Start a streaming writer with its state partitioned over the cluster's cores.
 
     The shuffle partition count of a streaming query is fixed by its first
@@ -45,30 +45,37 @@ def start(writer, spark: SparkSession | None = None) -> StreamingQuery:
     for the start (Spark's default of 200 would make every micro-batch
     commit 200 state partitions per stateful operator, however small the
     stream) and restored afterwards.
+
+    Chained aggregations need input to be judged by the watermark of the
+    batch before.  A query with one aggregation is started with ``chained``
+    off: input is then late as soon as its own batch's watermark says so.
     """
     spark = spark or SparkSession.getActiveSession()
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(max(spark.sparkContext.defaultParallelism, 1)))
+    settings = {"spark.sql.shuffle.partitions": str(max(spark.sparkContext.defaultParallelism, 1)),
+                "spark.sql.streaming.statefulOperator.allowMultiple": str(chained).lower()}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
-def run_to_end(writer, checkpoint: str, *, query_name: str | None = None) -> StreamingQuery:
+def run_to_end(writer, checkpoint: str, *, query_name: str | None = None, chained: bool = True) -> StreamingQuery:
     """Start ``writer`` with an available-now trigger and wait until it has consumed everything."""
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if query_name:
         w = w.queryName(query_name)
-    q = start(w)
+    q = start(w, chained=chained)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
     return q
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """All rows written by :func:`batch_writer` or :func:`latest_writer`, with their ``batch`` id column.
 
     With ``schema`` (of the rows without ``batch``), a stream that had nothing
@@ -76,6 +83,8 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = N
     """
     if schema is None:
         return spark.read.parquet(path)
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
     stored = T.StructType([*schema.fields, T.StructField("batch", T.IntegerType())])
     try:
         return spark.read.schema(stored).parquet(path)
@@ -85,29 +94,6 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = N
         return spark.createDataFrame([], stored)
 
 
-def progress_watermarks(spark: SparkSession, queries: list[StreamingQuery]) -> DataFrame:
-    """Per micro-batch of the given runs: batch id, input rows, watermark, late drops.
-
-    Progress reports are per batch, so this small table grows with the number
-    of micro-batches, not with the data; Spark keeps the last
-    ``spark.sql.streaming.numRecentProgressUpdates`` (100 by default) of them.
-    """
-    rows = []
-    for run, q in enumerate(queries):
-        kept = q.recentProgress
-        limit = int(spark.conf.get("spark.sql.streaming.numRecentProgressUpdates", "100"))
-        if len(kept) >= limit:
-            raise RuntimeError(
-                "progress of early micro-batches was discarded; raise "
-                "spark.sql.streaming.numRecentProgressUpdates above the number of batches")
-        for p in kept:
-            wm = (p.get("eventTime") or {}).get("watermark")
-            dropped = sum(int(o.get("numRowsDroppedByWatermark") or 0) for o in p.get("stateOperators", []))
-            rows.append((run, int(p["batchId"]), int(p["numInputRows"]), wm, dropped))
-    df = spark.createDataFrame(rows, "run int, batch_id long, input_rows long, watermark string, dropped long")
-    return df.withColumn("watermark", F.to_timestamp("watermark"))
-
-
 def to_console(df: DataFrame, num_rows: int = 5, truncate: bool = False,
                output_mode: str = "append") -> StreamingQuery:
     """Print a stream's rows as they arrive (for inspection during development)."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,6 @@ from barforge.operators import trades as trade_ops
 from barforge.plans import frames, serving, streams, ticks
 from barforge.sources.replay import Replay, stage_replay
 from barforge.sources.topics import read_table
-from barforge.streaming.runner import progress_watermarks
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 from tests.fixtures import T0, messages, ramp_values, tick_json
@@ -72,25 +72,22 @@ def test_restart_equals_uninterrupted_run(spark, folder):
     assert_same_rows(restarted, straight.collect(), columns=straight.columns)
 
 
-def test_late_tick_is_dropped_and_identified(spark):
-    # The ramp, then a tick that moves event time on, then a tick for an old bar.
-    batches = [ramp_values(), [tick_json("BTCUSDT", 1.0, 1.0, T0 + 50_000, 2_000_000)],
-               [tick_json("BTCUSDT", 7.0, 1.0, T0 + 3_000, 3_000_000)]]
+def test_late_ticks_are_left_out_and_counted_one_by_one(spark):
+    # The ramp moves event time on to second 39; the next batch brings five ticks for its bar of second 3,
+    # late by one micro-batch, and one in time.
+    late = [tick_json("BTCUSDT", 7.0, 1.0, T0 + 3_000 + i, 2_000_000 + i) for i in range(5)]
+    batches = [ramp_values(), [*late, tick_json("BTCUSDT", 8.0, 1.0, T0 + 50_000, 3_000_000)]]
     path = run_folder(spark, "late-replay")
     offset = 0
     for vals in batches:
         messages(spark, vals, start_offset=offset).coalesce(1).write.mode("append").parquet(path)
         offset += len(vals)
-    replay = Replay(path, 3, 1)
+    replay = Replay(path, 2, 1)
     out = run_folder(spark, "late-bars")
-    q = streams.run_bar_stream(spark, replay, out)
-    progress = progress_watermarks(spark, [q])
-    dropped = sum(r.dropped for r in progress.collect())
-    late = streams.late_ticks(spark, replay, progress).collect()
-    assert dropped == 1
-    assert [(r.offset, r.dropped) for r in late] == [(41, True)]
+    streams.run_bar_stream(spark, replay, out)
+    assert sorted(r.offset for r in streams.late_ticks(spark, replay).collect()) == [40, 41, 42, 43, 44]
     bars = spark.read.parquet(f"{out}/rows")
-    assert bars.where("close = 7.0").count() == 0
+    assert bars.where("low = 7.0").count() == 0 and bars.count() == 40
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
@@ -172,21 +169,6 @@ def test_trade_frames_parse_case_distinct_keys(spark):
     assert (row.trade_id, row.trade_time, row.price, row.quantity) == (1000000, 1704067200120, 100000.5, 0.002)
 
 
-def test_late_ticks_from_slices_equal_tagged_batches(spark, folder, monkeypatch):
-    src = read_table(spark, folder, "tick_msgs")
-    replay = stage_replay(src, run_folder(spark, "late-compare"), order_col="timestamp",
-                          slices=6, files_per_slice=max(spark.sparkContext.defaultParallelism, 1))
-    out = run_folder(spark, "late-compare-bars")
-    q = streams.run_bar_stream(spark, replay, out)
-    progress = progress_watermarks(spark, [q])
-    assert streams._batch_of_each_slice(spark, replay, progress) is not None
-    fast = sorted(map(tuple, streams.late_ticks(spark, replay, progress).collect()))
-    monkeypatch.setattr(streams, "_batch_of_each_slice", lambda *args: None)
-    slow = sorted(map(tuple, streams.late_ticks(spark, replay, progress).collect()))
-    assert fast and fast == slow
-    assert sum(1 for r in fast if r[-1]) == sum(r.dropped for r in progress.collect())
-
-
 def test_tick_hub_resumes_both_outputs(spark, folder):
     src = read_table(spark, folder, "tick_msgs")
     files = max(spark.sparkContext.defaultParallelism, 1)
@@ -222,3 +204,27 @@ def test_streamed_bar_table_equals_batch_merge(spark, folder):
     cols = ["symbol", "event_ts", "open", "high", "low", "close", "vol", "revisions"]
     want = merge_ops.merge_bars(msg_ops.decode_bar_messages(src)).select(*cols)
     assert_same_rows(merge_ops.current_table(spark, table).select(*cols), want.collect(), columns=cols)
+
+
+def test_streams_without_rows_keep_their_columns(spark, folder, tmp_path):
+    for name in ("tick_msgs", "bar_msgs", "forecast_msgs"):
+        read_table(spark, folder, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    read_table(spark, folder, "watchlist").write.parquet(f"{tmp_path}/watchlist.parquet")
+    for job in (streams.stream_recent_bars, streams.stream_recent_forecasts, streams.stream_features,
+                streams.stream_late_ticks):
+        assert job(spark, str(tmp_path)).collect() == []
+    waiting = streams.stream_watchlist(spark, str(tmp_path)).collect()
+    assert waiting and all(r.n_bars == 0 and not r.has_forecast for r in waiting)
+
+
+def test_watchlist_refreshes_by_the_clock(spark, folder):
+    out = run_folder(spark, "clock")
+    query = streams.watchlist_refresher(spark, read_table(spark, folder, "watchlist"), f"{out}/bars",
+                                        f"{out}/forecasts", f"{out}/rows", trigger_seconds=1)
+    try:
+        deadline = time.monotonic() + 60
+        while query.isActive and len(query.recentProgress) < 3 and time.monotonic() < deadline:
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    assert spark.read.parquet(f"{out}/rows").select("batch").distinct().count() >= 2
