@@ -17,7 +17,6 @@ from barforge.functions.timecols import bar_end
 from barforge.operators import messages as msg_ops
 from barforge.operators import routing
 from barforge.operators import serving as srv
-from barforge.operators import ticks as tick_ops
 from barforge.operators import trades as trade_ops
 from barforge.operators.forecast import arima_fit, spread_for_fitting
 from barforge.operators.symbols import watch_symbols
