@@ -1,10 +1,9 @@
 """Document fingerprints from spot signatures.
 
 A spot is a common word; its signature is the chain of the next content words
-after it.  Common words are spread evenly over running text and rare in menus
-and tables, so the set of signatures stands for what a text says.  Two sets are
-compared by Jaccard likeness, after their lengths alone have ruled out most
-pairs.
+after it.  Content words that no such chain holds, as in menus, tables, code and
+languages without a list of common words, are spots themselves, so the set of
+signatures stands for the whole text.  Two sets are compared by Jaccard likeness.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from barforge.llm.columns import read_documents
 from barforge.llm.quality_rules import STOP_WORDS
 
 CHAIN = 2                       # content words in a signature
-HEAD = 8                        # first content words that count singly, for very short texts
 MAX_WORDS = 500_000             # distinct words a task remembers the hashes of
 TRIM = b".,;:!?\"'()[]|#$%&*"
 
@@ -45,7 +43,8 @@ class WordHashes(dict):
 def signatures(text: str | None, hashes: WordHashes) -> np.ndarray:
     """The ascending 32-bit spot signatures of a text.
 
-    The start of a text counts as a spot, so every text with a content word has one.
+    Every content word is in at least one of them, and a chain that comes again
+    has a new one each time.
     """
     if len(hashes) > MAX_WORDS:
         hashes.clear()
@@ -54,15 +53,22 @@ def signatures(text: str | None, hashes: WordHashes) -> np.ndarray:
     found = found[found != 0]
     common = (found & np.uint64(1)).astype(bool)
     content = np.concatenate([found[~common], np.zeros(CHAIN - 1, np.uint64)])
-    if len(content) < CHAIN:
+    size = len(content) - CHAIN + 1
+    if size <= 0:
         return np.empty(0, np.uint32)
-    after = np.concatenate([[0], np.cumsum(~common)[common]])
-    after = after[after <= len(content) - CHAIN]
+    spots = np.zeros(size + CHAIN, bool)
+    spots[np.cumsum(~common)[common]] = True
+    held = spots.copy()
+    for k in range(1, CHAIN):
+        held[k:] |= spots[:-k]
+    after = np.flatnonzero((spots | ~held)[:size])
     chain = np.zeros(len(after), np.uint64)
     for k in range(CHAIN):
         chain = (chain ^ content[after + k]) * np.uint64(0x9E3779B97F4A7C15)
         chain ^= chain >> np.uint64(31)
-    chain = np.concatenate([chain, content[:min(HEAD, len(content) - CHAIN + 1)]])
+    chain.sort()
+    nth = np.arange(len(chain)) - np.searchsorted(chain, chain)
+    chain += nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     return np.unique((chain >> np.uint64(16)).astype(np.uint32))
 
 
