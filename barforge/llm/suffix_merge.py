@@ -1,8 +1,8 @@
 """Removal of repeated byte strings by merging Burrows-Wheeler transforms.
 
 Only text around seeds that several documents share can be repeated.  It is cut
-into cells, one for every seed, and cells with equal seeds meet in a task.  The
-task makes the Burrows-Wheeler transform of each of its shards of cells and
+into cells, one for every seed, and cells with equal seeds meet in a task.  Where
+a seed has more text than a shard, its cells are cut around longer seeds.  The task makes the Burrows-Wheeler transform of each of its shards of cells and
 merges them by refining their interleave, one symbol deeper a round: suffixes
 are not sorted again, and the places where neighbours part give the common
 prefixes.  After ``WINDOW`` rounds, rows that never parted are the repeated
@@ -12,6 +12,7 @@ strings.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,9 @@ from barforge.llm.window_hashes import map_rows, window_hashes
 
 WINDOW = 50             # bytes
 SEED = 16               # bytes of a seed; every window has one
+LONGER_SEEDS = 32, WINDOW   # bytes of seeds for text that too many cells share; the last is a whole window
 SHARD_BYTES = 500_000   # text in one shard of a merge
-
-SPAN = WINDOW - SEED + 1
+SAMPLED = 16            # one in so many distinct cells is weighed to find seeds with more text than a shard
 
 
 def slide(values: np.ndarray, width: int, least: bool) -> np.ndarray:
@@ -40,14 +41,14 @@ def slide(values: np.ndarray, width: int, least: bool) -> np.ndarray:
     return values
 
 
-def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all strings of ``SEED`` bytes, and for every window the place of the least in it."""
-    hashes = window_hashes(np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), SEED)
-    if len(hashes) < SPAN:
+def seeds(text: bytes, size: int = SEED) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all strings of ``size`` bytes, and for every window the place of the least in it."""
+    hashes, span = window_hashes(np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), size), WINDOW - size + 1
+    if len(hashes) < span:
         return hashes, np.empty(0, np.int64)
-    least = slide(hashes, SPAN, True)
-    edge = np.zeros(SPAN - 1, np.uint64)
-    is_seed = hashes == slide(np.concatenate([edge, least, edge]), SPAN, False)
+    least = slide(hashes, span, True)
+    edge = np.zeros(span - 1, np.uint64)
+    is_seed = hashes == slide(np.concatenate([edge, least, edge]), span, False)
     at = np.flatnonzero(is_seed)
     nth = np.searchsorted(at, np.arange(len(least)))
     while len(wrong := np.flatnonzero(hashes[at[nth]] != least)):
@@ -80,22 +81,62 @@ def mark_shared(batch: pa.RecordBatch) -> list:
     return [*(batch.column(c) for c in ("row", "doc_id", "text")), runs]
 
 
-def cut_cells(batch: pa.RecordBatch) -> list:
+def choose_seeds(text: bytes, at: np.ndarray, full: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and place of the seed of every window in ``at``.
+
+    ``full`` has the seeds of each size that have too much text; windows with
+    one of those take a longer seed.  Equal windows always choose equal seeds.
+    """
+    hashes, chosen = seeds(text)
+    places = chosen[at]
+    values, left = hashes[places].view(np.int64), np.arange(len(at))
+    for size, known in zip(LONGER_SEEDS, full, strict=False):
+        left = left[np.isin(values[left], known)]
+        if not len(left):
+            break
+        hashes, chosen = seeds(text, size)
+        places[left] = chosen[at[left]]
+        values[left] = hashes[places[left]].view(np.int64)
+    return values, places
+
+
+def cut_cells(batch: pa.RecordBatch, full: list[np.ndarray]) -> list:
     """``seed, cell, doc_id, row, start``: for every seed the text of all windows that chose it."""
     out: list[tuple] = []
     for text, runs, doc, row in zip(texts(batch), *(batch.column(c).to_pylist() for c in ("runs", "doc_id", "row")),
                                     strict=True):
         at = unroll(runs)
-        hashes, chosen = seeds(text)
-        chosen = chosen[at]
-        first = np.flatnonzero(np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (at[1:] != at[:-1] + 1)]))
+        values, places = choose_seeds(text, at, full)
+        first = np.flatnonzero(np.concatenate([[True], (places[1:] != places[:-1]) | (values[1:] != values[:-1])
+                                               | (at[1:] != at[:-1] + 1)]))
         last = np.concatenate([first[1:], [len(at)]]) - 1
-        values = hashes[chosen[first]].view(np.int64).tolist()
         out.extend((v, text[a:b + WINDOW], doc, row, a)
-                   for v, a, b in zip(values, at[first].tolist(), at[last].tolist(), strict=True))
+                   for v, a, b in zip(values[first].tolist(), at[first].tolist(), at[last].tolist(), strict=True))
     return [list(c) for c in zip(*out, strict=True)] if out else [[]] * 5
 
 
+def full_seeds(cells: DataFrame) -> np.ndarray:
+    """Seeds whose distinct cells have more text than a shard; at most one per shard of text comes to the driver."""
+    weighed = cells.select("seed", F.xxhash64("cell").alias("hash"), F.length("cell").alias("n"))
+    sizes = (weighed.where(F.pmod("hash", F.lit(SAMPLED)) == 0).distinct()
+             .groupBy("seed").agg((SAMPLED * F.sum("n")).alias("n")))
+    return np.array([r.seed for r in sizes.where(F.col("n") > SHARD_BYTES).select("seed").collect()], np.int64)
+
+
+def deal_cells(shared: DataFrame) -> DataFrame:
+    """The cells of all ``shared`` texts, with so long seeds that no seed has much more text than a shard."""
+    def cut(full: list[np.ndarray]) -> DataFrame:
+        return map_rows(shared, "seed long, cell binary, doc_id long, row long, start int", partial(cut_cells, full=full))
+
+    full: list[np.ndarray] = []
+    for _ in LONGER_SEEDS:
+        found = full_seeds(cut(full))
+        if not len(found):
+            break
+        full.append(found)
+    return cut(full)
+
+
 def transform(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes of a cyclic text in order of their first ``WINDOW`` symbols, and the symbols before them."""
     around = np.concatenate([symbols, np.resize(symbols, WINDOW)])
@@ -207,8 +248,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
              "row long, doc_id long, text string, runs array<int>", mark_shared).write.mode("overwrite").parquet(folder)
     marked = spark.read.parquet(folder)
     shared = marked.where(F.size("runs") > 0).withColumn("doc_id", F.coalesce("doc_id", F.lit(-2**63)))
-    cells = map_rows(shared, "seed long, cell binary, doc_id long, row long, start int", cut_cells)
-    seen = merge_cells(cells).groupBy("row").agg(F.collect_list("seen").alias("seen"))
+    seen = merge_cells(deal_cells(shared)).groupBy("row").agg(F.collect_list("seen").alias("seen"))
     result = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
     return map_rows(marked.join(seen, "row", "left").select("doc_id", "text", "runs", "seen"), result, drop_repeats)
 
