@@ -27,9 +27,19 @@ STOP_WORDS = (
     "el los las del y se por con una no su para es al lo"
 ).split()
 
+# Frequent function words of other languages in Latin letters.
+MORE_STOP_WORDS = (
+    "il di che è non per della sono gli nel não uma os em com para mais como dos da do "
+    "het van niet zijn voor met dat och att det som är av för inte till på og af ikke til "
+    "ja ei että oli hän mutta kun see ka nie na się że jest je v ve že sa su "
+    "és hogy nem egy az și nu în să este cu pe bir bu için ile çok və üçün "
+    "yang dan dengan untuk ini tidak và của là có không được cho một ang ng sa mga "
+    "ya wa kwa katika ir un kad yra dhe të në është për i els amb agus að eta"
+).split()
+
 
 class Threshold(NamedTuple):
-    """A document fails a rule when its measure lies outside [at_least, at_most]."""
+    """A document fails a rule when its measure lies outside [at_least, at_most]; a null measure passes."""
 
     rule: str
     measure: str
@@ -77,7 +87,11 @@ def repeated_window_words(words: Column) -> Column:
 
 
 def measures(text: Column) -> Column:
-    """A struct of everything the rules look at; all zero for a text without words."""
+    """A struct of everything the rules look at; all zero for a text without words.
+
+    ``stop_word_share`` is null for texts mostly in other letters than Latin,
+    whose stop words are not listed.
+    """
     def of(text: Column, words: Column, lines: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
@@ -86,7 +100,9 @@ def measures(text: Column) -> Column:
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
             repeated_window_words(words).cast("long").alias("n_repeat_words"),
             F.size(lines).cast("long").alias("n_lines"),
-            F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+            F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS + MORE_STOP_WORDS))).cast("long")
+            .alias("n_stop_words"),
+            F.length(F.regexp_replace(text, r"[\x00-\u024F\p{IsLatin}\p{IsCommon}]+", "")).alias("n_other_letters"),
             F.length(F.regexp_replace(text, r"\P{Lu}+", "")).alias("n_capitals"))
 
     text = F.coalesce(text, F.lit(""))
@@ -99,7 +115,7 @@ def measures(text: Column) -> Column:
         share(m.n_capitals, m.word_chars).alias("capital_share"),
         share(m.word_chars, m.n_words).alias("mean_word_chars"),
         share(m.n_symbols, m.n_words).alias("symbols_per_word"),
-        share(m.n_stop_words, m.n_words).alias("stop_word_share"),
+        F.when(2 * m.n_other_letters <= m.word_chars, share(m.n_stop_words, m.n_words)).alias("stop_word_share"),
         share(m.n_dup_lines, m.n_lines).alias("repeated_line_share")))
 
 
