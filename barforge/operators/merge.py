@@ -1,113 +1,92 @@
 """Keyed tables built from update-mode topics.
 
 A bar topic carries every revision of a bar; a forecast topic can carry a
-window twice.  The merge keeps, per key, the values of the newest record
-(greatest ``(timestamp, partition, offset)``), whatever their content, and
-counts the records merged into it.
-
-:func:`upsert_table` applies such merged rows to a Parquet table partitioned
-by day.  Only the days present in the update are read and combined; they are
-written as a new version of those days, so the table is never rewritten in
-place and nothing is deleted (compacting old versions is left to the table's
-owner).  The order key of each current row is stored with it, so a late,
-older record never replaces a newer one, and repeated upserts give the same
-table as one batch over all input.
+window twice.  A merge keeps, per key, the values of the newest record (greatest
+``(timestamp, partition, offset)``), whatever their content, and the ids of the
+records merged into it.  So merging is the same in any order and any grouping,
+and a record that comes twice counts once.
+
+A stored table is a folder of segments, each the merged rows of a range of
+micro-batches.  An upsert writes one small segment and reads nothing.  Every
+``FAN_IN`` segments of a size are merged into one of the next size, so each row is
+rewritten a few times only and readers merge a few segments.  Segments become
+visible when complete (see :mod:`barforge.sources.folders`): a half-written
+micro-batch is completed when it is replayed, a finished one changes nothing.
+Covered segments are left for the table's owner to delete.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from barforge.sources.folders import complete_folders, read_folders, write_once
+from barforge.sources.topics import RECORD_ID
 
 ORDER = ["timestamp", "partition", "offset"]
-ORDER_STORED = ["_order_ts", "_order_partition", "_order_offset"]
-
-
-def _combine(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Newest values per key by the stored order, revisions summed."""
-    order = F.struct(*ORDER_STORED)
-    agg = rows.groupBy(*keys).agg(F.max_by(F.struct(*values, *ORDER_STORED), order).alias("_v"),
-                                  F.sum("revisions").alias("revisions"))
-    return agg.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values + ORDER_STORED],
-                      F.col("revisions").cast("long").alias("revisions"))
-
-
-def _stamped(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *[F.col(o).alias(s) for o, s in zip(ORDER, ORDER_STORED)],
-                       F.lit(1).cast("long").alias("revisions"))
-
-
-def merge_bars(decoded: DataFrame) -> DataFrame:
-    """Decoded bar records (one per record) -> one current row per (symbol, event_ts)."""
-    rows = _stamped(decoded.where(F.col("symbol").isNotNull() & F.col("event_ts").isNotNull()))
-    return _combine(rows, ["symbol", "event_ts"], ["open", "high", "low", "close", "vol"])
-
-
-def merge_forecasts(decoded: DataFrame) -> DataFrame:
-    """Decoded forecast records -> newest forecast per (symbol, window time t)."""
-    rows = decoded.withColumn("t", F.coalesce("event_ts", "window_end_time"))
-    rows = rows.withColumn("bar_duration_seconds",
-                           F.coalesce(F.col("bar_duration_seconds"), F.lit(1).cast("long")))
-    rows = _stamped(rows.where(F.col("symbol").isNotNull() & F.col("t").isNotNull()))
-    return _combine(rows, ["symbol", "t"],
-                    ["past_30", "sma_30", "vol_30", "forecast", "bar_duration_seconds"])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
-def current_table(spark: SparkSession, path: str, before: int | None = None,
-                  schema: T.StructType | None = None) -> DataFrame:
-    """The table at ``path``: for every day, the rows of its latest version.
-
-    With ``before``, only versions older than it are considered.  A table
-    without rows can be read only with its ``schema``.
-    """
-    versions = (spark.read.schema(schema) if schema else spark.read).parquet(path)
-    if before is not None:
-        versions = versions.where(F.col("version") < before)
-    latest = versions.groupBy("day").agg(F.max("version").alias("_latest"))
-    return (versions.join(latest, "day")
-            .where(F.col("version") == F.col("_latest")).drop("_latest"))
-
-
-def upsert_table(spark: SparkSession, merged: DataFrame, path: str, keys: list[str],
-                 time_col: str, version: int | None = None) -> DataFrame:
-    """Apply merged rows to the day-partitioned, versioned table at ``path``; return the table.
-
-    The rows of every day the update touches are combined with that day's
-    current rows and written as a new version (``version=<k>/day=<d>``);
-    nothing is overwritten or deleted, so a failed upsert leaves the previous
-    versions readable.  ``version`` numbers the write explicitly (a stream
-    uses its batch id): the merge reads only older versions, and a version
-    that already exists is not written again, so a replayed micro-batch does
-    not count its records twice.  The returned DataFrame drops the stored
-    order, version and day columns.
-    """
-    values = [c for c in merged.columns if c not in keys + ORDER_STORED + ["revisions"]]
-    update = merged.withColumn("day", F.to_date(time_col))
-    exists = _exists(spark, path)
-    if exists and version is not None:
-        done = spark.read.parquet(path).where(F.col("version") == version).limit(1).count()
-        if done:
-            return current_table(spark, path).select(*keys, *values, "revisions")
-    if version is None:
-        version = 0
-        if exists:
-            version = (spark.read.parquet(path).agg(F.max("version")).first()[0] or 0) + 1
-    if exists:
-        current = current_table(spark, path, before=version)
-        touched = update.select("day").distinct()
-        current = current.join(touched, "day", "left_semi").drop("version")
-        combined = _combine(current.drop("day").unionByName(update.drop("day")), keys, values)
-        update = combined.withColumn("day", F.to_date(time_col))
-    update = update.withColumn("version", F.lit(version))
-    update.write.mode("append").partitionBy("version", "day").parquet(path)
-    return current_table(spark, path, schema=update.schema).select(*keys, *values, "revisions")
+BAR_KEY, FORECAST_KEY = ["symbol", "event_ts"], ["symbol", "t"]
+FAN_IN = 8
+
+
+def _newest(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """One row per key: the newest record's values in ``_v``, the distinct record ids in ``_records``."""
+    stamped = rows.select(*keys, F.struct(F.struct(*ORDER).alias("order"), *values).alias("_v"),
+                          F.struct(*RECORD_ID).alias("_record"))
+    return stamped.groupBy(*keys).agg(F.max_by("_v", "_v.order").alias("_v"), F.collect_set("_record").alias("_records"))
+
+
+def bar_revisions(decoded: DataFrame) -> DataFrame:
+    """Decoded bar records, copies included, merged per ``(symbol, event_ts)``."""
+    known = decoded.where(F.col("symbol").isNotNull() & F.col("event_ts").isNotNull())
+    return _newest(known, BAR_KEY, ["open", "high", "low", "close", "vol"])
+
+
+def forecast_revisions(decoded: DataFrame) -> DataFrame:
+    """Decoded forecast records, copies included, merged per ``(symbol, t)``, ``t`` being the window time."""
+    rows = decoded.withColumns({
+        "t": F.coalesce("event_ts", "window_end_time"),
+        "bar_duration_seconds": F.coalesce(F.col("bar_duration_seconds"), F.lit(1).cast("long"))})
+    return _newest(rows.where(F.col("symbol").isNotNull() & F.col("t").isNotNull()), FORECAST_KEY,
+                   ["past_30", "sma_30", "vol_30", "forecast", "bar_duration_seconds"])
+
+
+def combine(merged: DataFrame, keys: list[str]) -> DataFrame:
+    """Merged rows of several segments merged again."""
+    return merged.groupBy(*keys).agg(F.max_by("_v", "_v.order").alias("_v"),
+                                     F.array_distinct(F.flatten(F.collect_list("_records"))).alias("_records"))
+
+
+def current_rows(merged: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys, values and the number of ``revisions`` of merged rows."""
+    return merged.select(*keys, "_v.*", F.size("_records").cast("long").alias("revisions")).drop("order")
+
+
+def segments(spark: SparkSession, path: str, first: int = 0, last: int | None = None) -> list[str]:
+    """The fewest complete segments that cover all micro-batches from ``first`` to ``last``."""
+    found = [tuple(map(int, name.split("-"))) for name in complete_folders(spark, path)]
+    chosen, at = [], first
+    for start, end in sorted(found, key=lambda x: (x[0], -x[1])):
+        if start >= at and (last is None or end <= last):
+            chosen.append(f"{start}-{end}")
+            at = end + 1
+    return chosen
+
+
+def upsert(merged: DataFrame, path: str, keys: list[str], batch: int = 0) -> None:
+    """Add the merged rows of micro-batch number ``batch`` to the table at ``path``."""
+    spark, schema = merged.sparkSession, merged.schema
+    write_once(merged, path, f"{batch}-{batch}")
+    width = FAN_IN
+    while (batch + 1) % width == 0:
+        first = batch + 1 - width
+        parts = [name for name in segments(spark, path, first, batch) if name != f"{first}-{batch}"]
+        if parts:
+            write_once(combine(read_folders(spark, path, parts, schema), keys), path, f"{first}-{batch}")
+        width *= FAN_IN
+
+
+def read_table(spark: SparkSession, path: str, keys: list[str], schema) -> DataFrame:
+    """The table at ``path``: one current row per key; ``schema`` is that of the merged rows."""
+    parts = segments(spark, path)
+    merged = read_folders(spark, path, parts, schema)
+    return current_rows(merged if len(parts) == 1 else combine(merged, keys), keys)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.config import prepare_session, run_folder
+from barforge.operators import merge
 from barforge.operators import messages as msg_ops
 from barforge.operators import routing
 from barforge.operators import serving as srv
@@ -144,17 +145,19 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bar_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bar topic merged into one current row per (symbol as sent, bar end)."""
-    from barforge.operators.merge import merge_bars, upsert_table
-    rows = _decoded_bars(spark, tables_dir)
-    merged = merge_bars(rows)
+    prepare_session(spark)
+    records = read_table(spark, tables_dir, "bar_msgs", spread_on=RECORD_ID)
+    merged = merge.bar_revisions(msg_ops.decode_bar_messages(records, deduplicate=False))
     path = run_folder(spark, "bar-table")
-    return upsert_table(spark, merged, path, keys=["symbol", "event_ts"], time_col="event_ts")
+    merge.upsert(merged, path, merge.BAR_KEY)
+    return merge.read_table(spark, path, merge.BAR_KEY, merged.schema)
 
 
 def forecast_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast messages merged into the newest forecast per (symbol, window time)."""
-    from barforge.operators.merge import merge_forecasts, upsert_table
-    merged = merge_forecasts(_decoded_forecasts(spark, tables_dir))
+    prepare_session(spark)
+    records = read_table(spark, tables_dir, "forecast_msgs", spread_on=RECORD_ID)
+    merged = merge.forecast_revisions(msg_ops.decode_forecast_messages(records, deduplicate=False))
     path = run_folder(spark, "forecast-table")
-    table = upsert_table(spark, merged, path, keys=["symbol", "t"], time_col="t")
-    return table.drop("revisions")
+    merge.upsert(merged, path, merge.FORECAST_KEY)
+    return merge.read_table(spark, path, merge.FORECAST_KEY, merged.schema).drop("revisions")

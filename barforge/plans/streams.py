@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from barforge import schemas
 from barforge.config import WATERMARK_SECONDS, prepare_session, run_folder
 from barforge.functions.timecols import bar_end
+from barforge.operators import merge
 from barforge.operators import messages as msg_ops
 from barforge.operators import routing
 from barforge.operators import serving as srv
@@ -321,17 +322,29 @@ def stream_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh_watchlist(read_table(spark, tables_dir, "watchlist"), bars, forecasts)
 
 
-def stream_bar_table(spark: SparkSession, replay: Replay, table: str, checkpoint: str):
-    """Keep the keyed bar table current from the bar topic stream.
+def run_bar_table(spark: SparkSession, replay: Replay, table: str, checkpoint: str):
+    """Keep the keyed bar table current from the bar topic; returns the finished query.
 
-    Each micro-batch's decoded records are merged (newest per symbol and bar
-    end) and upserted as table version = batch id, so a restart from the
-    checkpoint resumes without applying a batch twice.  Returns the query.
+    Each micro-batch is merged and upserted under its batch id, so a restart
+    from the checkpoint resumes without applying a batch twice.
     """
-    from barforge.operators.merge import merge_bars, upsert_table
+    decoded = msg_ops.decode_bar_messages(_source(spark, replay), deduplicate=False)
+    return run_to_end(decoded.writeStream.foreachBatch(
+        lambda rows, batch: merge.upsert(merge.bar_revisions(rows), table, merge.BAR_KEY, batch)), checkpoint)
 
-    def upsert(df, batch_id):
-        upsert_table(spark, merge_bars(df), table, ["symbol", "event_ts"], "event_ts", version=batch_id)
 
-    decoded = msg_ops.decode_bar_messages(_source(spark, replay), deduplicate=False)
-    return run_to_end(decoded.writeStream.foreachBatch(upsert), checkpoint)
+def bar_table(spark: SparkSession, table: str) -> DataFrame:
+    """The bar table that :func:`run_bar_table` keeps."""
+    no_records = msg_ops.decode_bar_messages(spark.createDataFrame([], schemas.ENVELOPE), deduplicate=False)
+    return merge.read_table(spark, table, merge.BAR_KEY, merge.bar_revisions(no_records).schema)
+
+
+def stream_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bar table kept current from the bar topic, after all of it came in as micro-batches."""
+    prepare_session(spark)
+    files = max(spark.sparkContext.defaultParallelism, 1)
+    replay = stage_replay(read_table(spark, tables_dir, "bar_msgs"), run_folder(spark, "replay-bar-table"),
+                          order_col="timestamp", slices=4, files_per_slice=files, distinct=False)
+    path = run_folder(spark, "bar-table-stream")
+    run_bar_table(spark, replay, f"{path}/table", f"{path}/checkpoint")
+    return bar_table(spark, f"{path}/table")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barforge.config import run_folder
-from barforge.operators import merge as merge_ops
+from barforge.operators import merge
 from barforge.operators import messages as msg_ops
 from barforge.operators import trades as trade_ops
 from barforge.plans import frames, serving, streams, ticks
@@ -147,16 +147,44 @@ def test_ticks_roundtrip_is_valid_ticks(spark, folder):
     assert_same_rows(got, want.collect(), columns=got.columns)
 
 
-def test_incremental_upserts_equal_one_batch(spark, folder):
-    decoded = msg_ops.decode_bar_messages(read_table(spark, folder, "bar_msgs"))
-    whole = merge_ops.merge_bars(decoded)
-    path = run_folder(spark, "bar-table-incremental")
-    first = decoded.where("offset % 2 = 0")
-    second = decoded.where("offset % 2 = 1")
-    merge_ops.upsert_table(spark, merge_ops.merge_bars(first), path, ["symbol", "event_ts"], "event_ts")
-    table = merge_ops.upsert_table(spark, merge_ops.merge_bars(second), path, ["symbol", "event_ts"], "event_ts")
-    cols = ["symbol", "event_ts", "open", "high", "low", "close", "vol", "revisions"]
-    assert_same_rows(table, whole.select(*cols).collect(), columns=cols)
+BAR_TABLE = ["symbol", "event_ts", "open", "high", "low", "close", "vol", "revisions"]
+
+
+def test_upserts_in_any_order_equal_one_batch(spark, folder, monkeypatch):
+    monkeypatch.setattr(merge, "FAN_IN", 2)
+    decoded = msg_ops.decode_bar_messages(read_table(spark, folder, "bar_msgs"), deduplicate=False).cache()
+    want = merge.current_rows(merge.bar_revisions(decoded), merge.BAR_KEY)
+    path = run_folder(spark, "bar-table-parts")
+    schema = merge.bar_revisions(decoded).schema
+    for batch, part in enumerate([3, 1, 1, 0, 2]):      # the second part comes twice, the newest first
+        merge.upsert(merge.bar_revisions(decoded.where(f"offset % 4 = {part}")), path, merge.BAR_KEY, batch)
+    assert merge.segments(spark, path) == ["0-3", "4-4"]
+    table = merge.read_table(spark, path, merge.BAR_KEY, schema)
+    assert_same_rows(table, want.select(*BAR_TABLE).collect(), columns=BAR_TABLE)
+
+
+def test_half_written_upsert_is_completed(spark, folder):
+    decoded = msg_ops.decode_bar_messages(read_table(spark, folder, "bar_msgs"), deduplicate=False).cache()
+    merged = merge.bar_revisions(decoded)
+    path = run_folder(spark, "bar-table-torn")
+    # Made up for the test: a batch whose write ended before it was complete.
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        merged.limit(5).write.parquet(f"{path}/0-0")
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert merge.read_table(spark, path, merge.BAR_KEY, merged.schema).count() == 0
+    merge.upsert(merged, path, merge.BAR_KEY, 0)
+    merge.upsert(merged.limit(5), path, merge.BAR_KEY, 0)      # a finished batch replayed changes nothing
+    table = merge.read_table(spark, path, merge.BAR_KEY, merged.schema)
+    assert_same_rows(table, merge.current_rows(merged, merge.BAR_KEY).select(*BAR_TABLE).collect(), columns=BAR_TABLE)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_streamed_bar_table_equals_batch_merge(spark, dataset):
+    want = serving.bar_table_merge(spark, data_dir(dataset))
+    assert_same_rows(streams.stream_table_merge(spark, data_dir(dataset)), want.select(*BAR_TABLE).collect(),
+                     columns=BAR_TABLE)
 
 
 def test_trade_frames_parse_case_distinct_keys(spark):
@@ -190,22 +218,6 @@ def test_tick_hub_resumes_both_outputs(spark, folder):
     assert bars_got > 0
 
 
-def test_streamed_bar_table_equals_batch_merge(spark, folder):
-    src = read_table(spark, folder, "bar_msgs")
-    replay = stage_replay(src, run_folder(spark, "bar-table-replay"), order_col="timestamp",
-                          slices=3, files_per_slice=max(spark.sparkContext.defaultParallelism, 1))
-    table = run_folder(spark, "bar-table-stream") + "/table"
-    streams.stream_bar_table(spark, replay, table, table + "_checkpoint")
-    got = merge_ops.current_table(spark, table)
-    # Applying the last batch again (as after a failure) changes nothing.
-    last = got.agg(F.max("version")).first()[0]
-    merge_ops.upsert_table(spark, merge_ops.merge_bars(msg_ops.decode_bar_messages(src)), table,
-                           ["symbol", "event_ts"], "event_ts", version=last)
-    cols = ["symbol", "event_ts", "open", "high", "low", "close", "vol", "revisions"]
-    want = merge_ops.merge_bars(msg_ops.decode_bar_messages(src)).select(*cols)
-    assert_same_rows(merge_ops.current_table(spark, table).select(*cols), want.collect(), columns=cols)
-
-
 def test_streams_without_rows_keep_their_columns(spark, folder, tmp_path):
     for name in ("tick_msgs", "bar_msgs", "forecast_msgs"):
         read_table(spark, folder, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
