@@ -12,18 +12,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barforge import schemas
-from barforge.config import WATERMARK_SECONDS, prepare_session, run_folder
+from barforge.config import BAR_TOPIC, FORECAST_TOPIC, TICK_TOPIC, WATERMARK_SECONDS, prepare_session, run_folder
 from barforge.functions.timecols import bar_end
 from barforge.operators import merge
 from barforge.operators import messages as msg_ops
 from barforge.operators import routing
 from barforge.operators import serving as srv
 from barforge.operators import trades as trade_ops
-from barforge.operators.forecast import arima_fit, spread_for_fitting
 from barforge.operators.symbols import watch_symbols
+from barforge.sources.live import Topic
 from barforge.sources.replay import Replay, stage_replay, stage_slices
 from barforge.sources.topics import read_table, read_topic_stream
 from barforge.streaming import bars as sbars
+from barforge.streaming import hub
 from barforge.streaming import state as sstate
 from barforge.streaming.runner import batch_writer, latest_writer, read_batches, run_to_end, start
 
@@ -156,59 +157,24 @@ def stream_ingest_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema("frame_id bigint, key string, value string").parquet(out)
 
 
-def _forecast_rows(feats: DataFrame) -> DataFrame:
-    fitted = spread_for_fitting(feats, ["symbol", "event_ts"]).withColumn(
-        "_fit", arima_fit(F.col("past_30")))
-    return fitted.select("symbol", "event_ts", "last_bar_ts", "past_30", "sma_30", "vol_30",
-                         F.lit(1).cast("long").alias("bar_duration_seconds"),
-                         F.col("_fit.forecast").alias("forecast"))
+def hub_topics(out: str) -> tuple[Topic, Topic]:
+    """Folder topics in ``out`` for the bars and the forecasts of a tick hub."""
+    return Topic(BAR_TOPIC, f"{out}/{BAR_TOPIC}"), Topic(FORECAST_TOPIC, f"{out}/{FORECAST_TOPIC}")
 
 
-FORECAST_ROWS = (
-    "symbol string, event_ts timestamp, last_bar_ts timestamp, past_30 array<double>, sma_30 double, "
-    "vol_30 double, bar_duration_seconds long, forecast array<double>")
+def run_tick_hub(spark: SparkSession, replay: Replay, out: str, stop_early: bool = False) -> None:
+    """Publish bars and forecasts of a tick replay to topics in ``out``, going on from their checkpoints there.
 
-
-def run_tick_hub(spark: SparkSession, replay: Replay, out: str, once: bool = False):
-    """Bars (update mode) and forecasts (append mode) from one tick stream, run together.
-
-    Each output has its own checkpoint under ``out``, so a later call with
-    the same ``out`` resumes both.  Both queries run concurrently; when
-    either stops with an error the other is stopped too.  ``once`` runs a
-    single micro-batch per query (a stop before the watermark advances).
-    Returns the two finished queries (bars, forecasts).
+    ``stop_early`` stops both outputs after their first micro-batch.
     """
-    spark.streams.resetTerminated()
-    trigger = {"once": True} if once else {"availableNow": True}
-    ticks = sbars.stream_ticks(_source(spark, replay))
-    windows = sbars.bar_windows(ticks)
-    bars_q = start(sbars.bars_from_windows(windows).writeStream.outputMode("update")
-                   .foreachBatch(batch_writer(f"{out}/bars-topic", msg_ops.encode_bars))
-                   .option("checkpointLocation", f"{out}/_bars_checkpoint")
-                   .trigger(**trigger), spark, chained=False)
-
-    def publish(df, batch_id):
-        df = df.persist()
-        batch_writer(f"{out}/forecasts")(df, batch_id)
-        batch_writer(f"{out}/forecast-topic", msg_ops.encode_forecasts)(df, batch_id)
-        df.unpersist()
-
-    feats = sbars.feature_windows(sbars.bar_windows(sbars.stream_ticks(_source(spark, replay))))
-    fc_q = start(_forecast_rows(feats).writeStream.outputMode("append").foreachBatch(publish)
-                 .option("checkpointLocation", f"{out}/_forecast_checkpoint")
-                 .trigger(**trigger), spark)
-    queries = [bars_q, fc_q]
-    spark.streams.awaitAnyTermination()
-    spark.streams.resetTerminated()
-    failed = [q for q in queries if q.exception() is not None]
-    for q in queries:
-        if failed:
-            q.stop()
-        else:
-            q.awaitTermination()
-    if failed:
-        raise failed[0].exception()
-    return bars_q, fc_q
+    ticks = Topic(TICK_TOPIC, replay.path, files_per_batch=replay.files_per_slice)
+    # The first micro-batch starts at once, the next one would an hour later.
+    trigger = {"processingTime": "1 hour"} if stop_early else hub.TO_END
+    queries = hub.start_tick_hub(spark, ticks, *hub_topics(out), f"{out}/checkpoints", trigger)
+    if stop_early:
+        hub.after_first_batch(queries)
+        queries[0].stop()
+    hub.wait_together(queries, to_end=not stop_early)
 
 
 def tick_hub_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,8 +188,30 @@ def tick_hub_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_tick_hub(spark, replay, out)
     late = late_ticks(spark, replay).groupBy("batch_id", "watermark").agg(F.count("*").alias("late_ticks"))
     late.write.mode("overwrite").parquet(f"{out}/late-report")
-    rows = read_batches(spark, f"{out}/forecasts", FORECAST_ROWS).drop("batch")
-    return rows.withColumn("forecast", F.transform("forecast", lambda v: F.coalesce(v, F.lit(float("nan")))))
+    return hub.published_forecasts(hub_topics(out)[1].records(spark))
+
+
+def tick_hub_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a tick hub published that was stopped with ticks left and started again.
+
+    Rows with ``output`` "bar" hold each bar's last published value, rows with
+    "forecast" the published forecasts.
+    """
+    replay = _replay(spark, tables_dir, "tick_msgs", slices=3)
+    out = run_folder(spark, "tick-hub-restart")
+    run_tick_hub(spark, replay, out, stop_early=True)
+    run_tick_hub(spark, replay, out)
+    return hub_output(spark, out)
+
+
+def hub_output(spark: SparkSession, out: str) -> DataFrame:
+    """Bars and forecasts that a tick hub has published in ``out``, one below the other."""
+    bars, forecasts = hub_topics(out)
+    rows = hub.published_bars(bars.records(spark)).withColumn("output", F.lit("bar")).unionByName(
+        hub.published_forecasts(forecasts.records(spark)).withColumn("output", F.lit("forecast")),
+        allowMissingColumns=True)
+    return rows.select("output", "symbol", "event_ts", "open", "high", "low", "close", "vol", "last_bar_ts", "past_30",
+                       "sma_30", "vol_30", "bar_duration_seconds", "forecast")
 
 
 def _routed_stream(spark: SparkSession, tables_dir: str, table: str, decode, view) -> DataFrame:

@@ -6,6 +6,7 @@ import json
 import time
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from barforge.config import run_folder
@@ -13,8 +14,10 @@ from barforge.operators import merge
 from barforge.operators import messages as msg_ops
 from barforge.operators import trades as trade_ops
 from barforge.plans import frames, serving, streams, ticks
+from barforge.sources.live import Topic
 from barforge.sources.replay import Replay, stage_replay
 from barforge.sources.topics import read_table
+from barforge.streaming import hub
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 from tests.fixtures import T0, messages, ramp_values, tick_json
@@ -198,24 +201,41 @@ def test_trade_frames_parse_case_distinct_keys(spark):
 
 
 def test_tick_hub_resumes_both_outputs(spark, folder):
-    src = read_table(spark, folder, "tick_msgs")
-    files = max(spark.sparkContext.defaultParallelism, 1)
-    path = run_folder(spark, "hub-restart-replay")
-    out = run_folder(spark, "hub-restart")
-    from barforge.sources.replay import stage_slices
-    for i in stage_slices(src, path, order_col="timestamp", slices=2, files_per_slice=files):
-        streams.run_tick_hub(spark, Replay(path, 2, files), out, once=(i == 0))
-    straight_replay = stage_replay(src, run_folder(spark, "hub-straight-replay"), order_col="timestamp",
-                                   slices=2, files_per_slice=files)
-    straight = run_folder(spark, "hub-straight")
-    streams.run_tick_hub(spark, straight_replay, straight)
-    cols = ["symbol", "event_ts", "past_30", "forecast"]
-    got = spark.read.parquet(f"{out}/forecasts").select(*cols)
-    want = spark.read.parquet(f"{straight}/forecasts").select(*cols)
-    assert got.count() > 0
-    assert_same_rows(got, want.collect(), columns=cols)
-    bars_got = spark.read.parquet(f"{out}/bars-topic").select("key", "value").distinct().count()
-    assert bars_got > 0
+    replay = streams._replay(spark, folder, "tick_msgs", slices=3)
+    stopped, straight = run_folder(spark, "hub-stopped"), run_folder(spark, "hub-straight")
+    streams.run_tick_hub(spark, replay, stopped, stop_early=True)
+    first = streams.hub_output(spark, stopped).groupBy("output").count().collect()
+    streams.run_tick_hub(spark, replay, stopped)
+    streams.run_tick_hub(spark, replay, straight)
+    got, want = streams.hub_output(spark, stopped), streams.hub_output(spark, straight)
+    assert 0 < sum(r["count"] for r in first) < want.count()        # it was stopped with ticks left
+    assert_same_rows(got, want.collect())
+    assert {r.output for r in got.select("output").distinct().collect()} == {"bar", "forecast"}
+
+
+def test_hub_stops_one_output_when_the_other_ends(spark):
+    path, out = run_folder(spark, "hub-ticks"), run_folder(spark, "hub-pair")
+    messages(spark, ramp_values()).coalesce(1).write.mode("append").parquet(path)
+    queries = hub.start_tick_hub(spark, Topic("raw-ticks", path), *streams.hub_topics(out), f"{out}/checkpoints",
+                                 {"processingTime": "1 second"})
+    hub.after_first_batch(queries)
+    assert all(q.isActive for q in queries)
+    queries[1].stop()
+    hub.wait_together(queries)
+    assert not any(q.isActive for q in queries)
+    assert hub.published_bars(streams.hub_topics(out)[0].records(spark)).count() == 40
+
+
+def test_hub_reports_a_failed_output(spark):
+    path, out = run_folder(spark, "hub-ticks"), run_folder(spark, "hub-failure")
+    messages(spark, ramp_values()).coalesce(1).write.mode("append").parquet(path)
+    open(f"{out}/blocked", "w").close()     # a file stands where the topic's folder should be
+    bars, _ = streams.hub_topics(out)
+    queries = hub.start_tick_hub(spark, Topic("raw-ticks", path), bars, Topic("feature-ticks", f"{out}/blocked"),
+                                 f"{out}/checkpoints", {"processingTime": "1 second"})
+    with pytest.raises(StreamingQueryException):
+        hub.wait_together(queries)
+    assert not any(q.isActive for q in queries)
 
 
 def test_streams_without_rows_keep_their_columns(spark, folder, tmp_path):
