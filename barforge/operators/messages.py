@@ -84,11 +84,12 @@ def decode_forecast_messages(messages: DataFrame, deduplicate: bool = True) -> D
     return distinct_records(out) if deduplicate else out
 
 
-def message_symbols(messages: DataFrame) -> DataFrame:
+def message_symbols(messages: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Envelope, JSON-object flag and symbol of every record (for routing reports)."""
     text = as_text("value")
     base = messages.select(*ENVELOPE_OUT, text.alias("_text"))
     sym = T.StructType([T.StructField("symbol", T.StringType())])
     flat = parse_flat(base.withColumn("_obj", is_json_object(F.col("_text"))), F.col("_text"),
                       sym, ENVELOPE_OUT + ["_obj"], STRICT_NUMBERS)
-    return distinct_records(flat.select(*ENVELOPE_OUT, F.col("_obj").alias("is_object"), "symbol"))
+    out = flat.select(*ENVELOPE_OUT, F.col("_obj").alias("is_object"), "symbol")
+    return distinct_records(out) if deduplicate else out

@@ -7,13 +7,15 @@ service follows a broker until it is stopped or works through a stored topic.
 from __future__ import annotations
 
 import time
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barforge.operators import messages as msg_ops
 from barforge.operators.forecast import arima_fit, spread_for_fitting
+from barforge.operators.trades import trade_messages
 from barforge.sources.live import Topic
 from barforge.streaming import bars as sbars
 from barforge.streaming.runner import start
@@ -41,6 +43,21 @@ def wait_together(queries: list[StreamingQuery], to_end: bool = False) -> None:
             raise q.exception()
 
 
+def start_all(spark: SparkSession, checkpoints: str, trigger: dict, writers: dict[str, DataStreamWriter],
+              chained: Collection[str] = ()) -> list[StreamingQuery]:
+    """Start named writers with a checkpoint each; none stays running if one can't start."""
+    queries = []
+    try:
+        for name, writer in writers.items():
+            writer = writer.option("checkpointLocation", f"{checkpoints}/{name}").trigger(**trigger)
+            queries.append(start(writer, spark, name in chained))
+    except Exception:
+        for q in queries:
+            q.stop()
+        raise
+    return queries
+
+
 def after_first_batch(queries: list[StreamingQuery]) -> None:
     """Wait until every query has finished a micro-batch, or one has ended."""
     while all(q.isActive for q in queries) and not all(q.lastProgress for q in queries):
@@ -52,6 +69,13 @@ def publisher(topic: Topic, encode=None):
     return lambda rows, batch: topic.publish(encode(rows) if encode else rows, batch)
 
 
+def start_ingest(spark: SparkSession, frames: DataFrame, ticks: Topic, checkpoints: str,
+                 trigger: dict) -> list[StreamingQuery]:
+    """Publish a stream of raw exchange frames as tick messages."""
+    return start_all(spark, checkpoints, trigger,
+                     {"ticks": trade_messages(frames).writeStream.foreachBatch(publisher(ticks))})
+
+
 def forecast_rows(features: DataFrame) -> DataFrame:
     """Full windows with the forecast of a model chosen for each."""
     fitted = spread_for_fitting(features, ["symbol", "event_ts"]).withColumn("_fit", arima_fit(F.col("past_30")))
@@ -73,16 +97,8 @@ def start_tick_hub(spark: SparkSession, ticks: Topic, bars: Topic, forecasts: To
                     .foreachBatch(publisher(bars, msg_ops.encode_bars)))
     publish_forecasts = (forecast_rows(sbars.feature_windows(windows())).writeStream.outputMode("append")
                          .foreachBatch(publisher(forecasts, msg_ops.encode_forecasts)))
-    queries = []
-    try:
-        for name, writer, chained in (("bars", publish_bars, False), ("forecasts", publish_forecasts, True)):
-            writer = writer.option("checkpointLocation", f"{checkpoints}/{name}").trigger(**trigger)
-            queries.append(start(writer, spark, chained))
-    except Exception:
-        for q in queries:
-            q.stop()
-        raise
-    return queries
+    return start_all(spark, checkpoints, trigger, {"bars": publish_bars, "forecasts": publish_forecasts},
+                     chained=["forecasts"])
 
 
 def published_bars(bars: DataFrame) -> DataFrame:

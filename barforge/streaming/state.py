@@ -135,3 +135,32 @@ def retain_recent_forecasts(view: DataFrame, n: int = RECENT_FORECASTS) -> DataF
     rows = view.where(F.col("last_actual_time").isNotNull())
     return retain_latest(rows, ["forecast_values", "bar_duration_seconds"], "array<double>;bigint",
                          n, "last_actual_time", "last_actual_time")
+
+
+RETAINED = ("kind string, symbol string, t timestamp, open double, high double, low double, close double, "
+            "forecast_values array<double>, bar_duration_seconds bigint, rn int")
+
+
+def retain_results(bars: DataFrame, forecasts: DataFrame, n_bars: int = RECENT_BARS,
+                   n_forecasts: int = RECENT_FORECASTS) -> DataFrame:
+    """Both result topics in one stream of retained rows, so that a micro-batch updates both alike.
+
+    Takes routed bar and forecast views.  Emits, for every kind (``bar`` or
+    ``forecast``) and symbol that got rows, all rows retained, ``rn`` = 1 for the latest.
+    """
+    order = ["timestamp", "partition", "offset"]
+    prices, values = ["open", "high", "low", "close"], ["forecast_values", "bar_duration_seconds"]
+    rows = bars.select(F.concat(F.lit("bar|"), "symbol").alias("symbol"), "t", *order, *prices,
+                       F.array().cast("array<double>").alias(values[0]), F.lit(0).cast("long").alias(values[1]))
+    rows = rows.unionByName(
+        forecasts.where(F.col("last_actual_time").isNotNull())
+        .select(F.concat(F.lit("forecast|"), "symbol").alias("symbol"), F.col("last_actual_time").alias("t"), *order,
+                *[F.lit(None).cast("double").alias(c) for c in prices], *values))
+    kept = retain_latest(rows, prices + values, "double;double;double;double;array<double>;bigint",
+                         max(n_bars, n_forecasts), "t", "t")
+    kind = F.substring_index("symbol", "|", 1)
+    is_forecast = kind == "forecast"
+    return kept.where(F.col("rn") <= F.when(is_forecast, n_forecasts).otherwise(n_bars)).select(
+        kind.alias("kind"), F.expr("substring(symbol, instr(symbol, '|') + 1)").alias("symbol"), "t", *prices,
+        F.when(is_forecast, F.transform(values[0], lambda v: F.coalesce(v, F.lit(float("nan"))))).alias(values[0]),
+        F.when(is_forecast, F.col(values[1])).alias(values[1]), "rn")
