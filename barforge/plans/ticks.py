@@ -15,32 +15,32 @@ TICK_COLUMNS = ["partition", "offset", "symbol", "price", "quantity", "trade_tim
                 "is_buyer_maker", "event_ts", "ingest_ts"]
 
 
-def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tick_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
     return read_table(spark, tables_dir, "tick_msgs", spread_on=RECORD_ID)
 
 
 def decode_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key and value bytes of every tick message as text, with the broker time."""
-    m = _messages(spark, tables_dir)
+    m = tick_messages(spark, tables_dir)
     out = distinct_records(decode_ops(m))
     return out.select("partition", "offset", "symbol_key", "json_str", "broker_ts")
 
 
 def parse_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tick message parsed against the eight-field schema, unfiltered."""
-    return tick_ops.parse_ticks(_messages(spark, tables_dir)).select(*TICK_COLUMNS)
+    return tick_ops.parse_ticks(tick_messages(spark, tables_dir)).select(*TICK_COLUMNS)
 
 
 def parse_compact_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tick message read against the compact four-field schema, unfiltered."""
-    out = tick_ops.parse_compact_ticks(_messages(spark, tables_dir))
+    out = tick_ops.parse_compact_ticks(tick_messages(spark, tables_dir))
     return out.drop("topic")
 
 
 def valid_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed ticks carrying all six required fields."""
-    return tick_ops.valid_ticks(_messages(spark, tables_dir)).select(*TICK_COLUMNS)
+    return tick_ops.valid_ticks(tick_messages(spark, tables_dir)).select(*TICK_COLUMNS)
 
 
 def tick_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def tick_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The rejects are also written as a Parquet table under the checkpoint root.
     """
-    rejects = tick_ops.tick_rejects(_messages(spark, tables_dir)).drop("topic")
+    rejects = tick_ops.tick_rejects(tick_messages(spark, tables_dir)).drop("topic")
     path = run_folder(spark, "tick-quarantine")
     rejects.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -56,13 +56,13 @@ def tick_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid ticks of the watchlist's symbols, matched case-insensitively."""
-    ticks = tick_ops.valid_ticks(_messages(spark, tables_dir))
+    ticks = tick_ops.valid_ticks(tick_messages(spark, tables_dir))
     watch = read_table(spark, tables_dir, "watchlist")
     return tick_ops.select_symbols(ticks, watch).select(*TICK_COLUMNS)
 
 
 def _bars(spark: SparkSession, tables_dir: str, seconds: int) -> DataFrame:
-    ticks = tick_ops.valid_ticks(_messages(spark, tables_dir), deduplicate=False)
+    ticks = tick_ops.valid_ticks(tick_messages(spark, tables_dir), deduplicate=False)
     return bar_ops.ohlcv_bars(ticks, seconds)
 
 
@@ -104,7 +104,7 @@ def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ticks_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish valid ticks keyed by lower-case symbol, read them back and parse them."""
-    ticks = tick_ops.valid_ticks(_messages(spark, tables_dir))
+    ticks = tick_ops.valid_ticks(tick_messages(spark, tables_dir))
     path = run_folder(spark, "raw-ticks")
     write_topic(tick_ops.tick_messages(ticks), path=path)
     back = spark.read.parquet(path)
