@@ -28,6 +28,14 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it until no column of ``docs`` has that name."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids and texts of the stored ``documents`` table."""
     return spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")

@@ -38,6 +38,10 @@ MORE_STOP_WORDS = (
 ).split()
 
 
+# Letters and marks of scripts that are written without blanks between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
 class Threshold(NamedTuple):
     """A document fails a rule when its measure lies outside [at_least, at_most]; a null measure passes."""
 
@@ -141,9 +145,17 @@ def judge(docs: DataFrame, thresholds: tuple[Threshold, ...] = THRESHOLDS) -> Da
     return judged.select("doc_id", "m.*", "v.*")
 
 
+def spaced(text: Column) -> Column:
+    """The text with a blank after every three letters of scripts that are written without blanks."""
+    return F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED}{{1,3}})", "$1 ")).otherwise(text)
+
+
 def keep_good(docs: DataFrame, thresholds: tuple[Threshold, ...] = THRESHOLDS) -> DataFrame:
-    """The rows of ``docs`` that pass every rule, with their columns unchanged."""
-    return docs.where(let(measures(docs["text"]), lambda m: verdict(m, thresholds)).kept)
+    """The rows of ``docs`` that pass every rule, with their columns unchanged.
+
+    Texts in scripts without blanks, such as Chinese or Thai, count three letters as a word.
+    """
+    return docs.where(let(measures(spaced(docs["text"])), lambda m: verdict(m, thresholds)).kept)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from barforge.config import run_folder
-from barforge.llm.columns import read_documents, split_words
+from barforge.llm.columns import free_name, read_documents, split_words
 from barforge.llm.window_hashes import map_rows, window_hashes, word_hashes
 
 WINDOW = 35                     # words
@@ -115,6 +115,8 @@ def without_repeats(batch: pa.RecordBatch) -> list:
 def cut_repeats(docs: DataFrame, digest_only: bool = False) -> DataFrame:
     """``docs`` without the words of windows that occur twice or more, and their number in ``_removed``.
 
+    Where ``docs`` has such a column, underscores follow the name.
+
     Windows are judged on ``docs`` as it comes, same row included.  A text that
     loses words becomes its other words joined by blanks; any other text, null
     and empty ones included, stays as it is.  Repeated rows are copies of each
@@ -151,7 +153,7 @@ def cut_repeats(docs: DataFrame, digest_only: bool = False) -> DataFrame:
     untouched = settled.select("rest", "text", F.lit(0).cast("long").alias("n_removed"))
     both = cut.select("rest", "text", "n_removed").unionByName(untouched)
     return both.select(*("text" if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns),
-                       F.col("n_removed").alias("_removed"))
+                       F.col("n_removed").alias(free_name(docs, "_removed")))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

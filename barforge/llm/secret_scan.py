@@ -9,25 +9,38 @@ a pair are reported with it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.config import run_folder
-from barforge.llm.columns import let, read_documents
+from barforge.llm.columns import free_name, let, read_documents
 
 SCOPE = 200             # code points between the starts of parts that belong together
 MASK = "[secret]"
+RANDOM_SHARE = 0.35     # of a random-looking word outside runs of small letters, at least
 
 
 class Pattern(NamedTuple):
-    """``regex`` finds a kind of span; its ``group`` must have ``at_least`` characters."""
+    """``regex`` finds a kind of span; its ``group`` must have ``at_least`` characters and pass the ``test``."""
 
     kind: str
     regex: str
     group: int = 0
     at_least: int = 0
+    test: Callable[[Column], Column] = lambda value: F.lit(True)
+
+
+def looks_random(word: Column) -> Column:
+    """Whether a word has small letters, capitals and digits, mixed as in a random one.
+
+    Names and paths written with inner capitals are made of runs of small
+    letters; of a random word, most is left without those.
+    """
+    rest = F.length(F.regexp_replace(word, "[A-Z]?[a-z]{2,}", ""))
+    return (word.rlike("[0-9]") & word.rlike("[A-Z]") & word.rlike("[a-z]") & (rest >= RANDOM_SHARE * F.length(word)))
 
 
 STRONG = (
@@ -40,8 +53,7 @@ IDENTIFIER, ENDPOINT, CANDIDATE = PARTS = (
     Pattern("identifier", r"""(?i:(?:client|user|account|login|key)_?(?:id|name)|username)["']?\x20*[:=]\x20*["']?"""
                           r"""[A-Za-z0-9_.@-]{3,}"""),
     Pattern("endpoint", r"""(?i:https?|ftp|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\x20\x09-\x0D"'<>]+"""),
-    Pattern("candidate", r"(?<![A-Za-z0-9+/_=-])(?=[^0-9\s]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])"
-                         r"[A-Za-z0-9+/_=-]{20,}"),
+    Pattern("candidate", r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+", test=looks_random),
 )
 RANKS = {p.kind: rank for rank, p in enumerate((*STRONG, *PARTS))}
 SPANS = "array<struct<start:bigint,rank:int,end:bigint>>"
@@ -62,7 +74,8 @@ def spans(text: Column, pattern: Pattern) -> Column:
         start = seen["at"] + F.length(x["gap"])
         end = start + F.coalesce(F.length(x["match"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(RANKS[pattern.kind]).alias("rank"), end.alias("end"))
-        more = F.when(F.length(x["value"]) >= max(pattern.at_least, 1), F.array(span)).otherwise(none)
+        wanted = (F.length(x["value"]) >= max(pattern.at_least, 1)) & pattern.test(x["value"])
+        more = F.when(wanted, F.array(span)).otherwise(none)
         return F.struct(end.alias("at"), F.concat(seen["spans"], more).cast(SPANS).alias("spans"))
 
     start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
@@ -135,8 +148,9 @@ def written(found: Column) -> Column:
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every reported span of ``text`` replaced by ``MASK``; other columns stay."""
+    name = free_name(docs, "_found")
     found = (find_secrets(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"])
-             .select(F.struct("doc_id", "text_hash", "spans").alias("_found")))
+             .select(F.struct("doc_id", "text_hash", "spans").alias(name)))
 
     def cut(text: Column, spans: Column) -> Column:
         def step(seen: Column, s: Column) -> Column:
@@ -149,10 +163,10 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
             F.concat(seen["out"], F.array(F.substring(text, (seen["at"] + 1).cast("int"), F.length(text)))), MASK))
 
     text = docs["text"]
-    same = docs["doc_id"].eqNullSafe(F.col("_found.doc_id")) & (
-        F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("_found.text_hash"))
-    masked = F.when(F.col("_found").isNull(), text).otherwise(
-        let(F.col("_found.spans"), lambda s: cut(text, s)))
+    same = docs["doc_id"].eqNullSafe(F.col(f"{name}.doc_id")) & (
+        F.xxhash64(F.coalesce(text, F.lit(""))) == F.col(f"{name}.text_hash"))
+    masked = F.when(F.col(name).isNull(), text).otherwise(
+        let(F.col(f"{name}.spans"), lambda s: cut(text, s)))
     return docs.join(found, same, "left").select(
         *(masked.alias("text") if c == "text" else docs[c] for c in docs.columns))
 
