@@ -28,6 +28,8 @@ from barforge.streaming import hub
 from barforge.streaming import state as sstate
 from barforge.streaming.runner import batch_writer, latest_writer, read_batches, run_to_end, start
 
+FEATURES = ("symbol string, event_ts timestamp, last_bar_ts timestamp, past_30 array<double>, "
+            "sma_30 double, vol_30 double")
 FRAME_SCHEMA = "frame_id bigint, conn_id int, stream string, recv_ts timestamp, payload string"
 
 
@@ -123,11 +125,10 @@ def stream_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """30-bar features on the bar stream, each full window emitted once when closed."""
     replay = _replay(spark, tables_dir, "tick_msgs")
     out = run_folder(spark, "stream-features")
-    windows = sbars.bar_windows(sbars.stream_ticks(_source(spark, replay)))
-    feats = sbars.feature_windows(windows)
-    run_to_end(feats.writeStream.outputMode("append").foreachBatch(batch_writer(out)),
-               f"{out}/_checkpoint")
-    return read_batches(spark, out, feats.schema).drop("batch")
+    bars = sbars.bars_from_windows(sbars.bar_windows(sbars.stream_ticks(_source(spark, replay))))
+    features = sbars.feature_batches(f"{out}/recent-bars", batch_writer(f"{out}/rows"))
+    run_to_end(bars.writeStream.outputMode("append").foreachBatch(features), f"{out}/_checkpoint", chained=False)
+    return read_batches(spark, f"{out}/rows", FEATURES).drop("batch")
 
 
 def stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:

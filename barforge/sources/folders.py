@@ -38,3 +38,10 @@ def read_folders(spark: SparkSession, path: str, names: list[str], schema: T.Str
     if not names:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{path}/{name}" for name in names])
+
+
+def latest_version(spark: SparkSession, path: str, schema: T.StructType | str, before: int | None = None) -> DataFrame:
+    """The rows of the newest complete one of numbered folders, or of the newest before a number."""
+    versions = [int(name) for name in complete_folders(spark, path)]
+    newest = max((v for v in versions if before is None or v < before), default=None)
+    return read_folders(spark, path, [] if newest is None else [str(newest)], schema)

@@ -7,21 +7,23 @@ end; in update mode every micro-batch re-emits the bars it changed.  Ticks of
 a bar that the watermark has already closed are dropped; Spark counts them as
 ``numRowsDroppedByWatermark``.
 
-Features are a second windowed aggregation over the *bar window struct*
-(``window(window, n * interval, interval)``), which keeps the watermark
-attached, so a chain ticks -> bars -> features runs as one append-mode query
-with state evicted at each level.  The feature window ends at the last bar's
-end; the label adds one interval, as in batch.
+Features are computed from the final bars of each micro-batch and the few bars
+before them that their windows reach back to.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barforge.config import WATERMARK_SECONDS, WINDOW_BARS
-from barforge.functions.timecols import plus_seconds
 from barforge.operators import ticks as tick_ops
+from barforge.operators.features import rolling_features
+from barforge.sources.folders import latest_version, write_once
+
+RECENT = "symbol string, event_ts timestamp, close double"
 
 
 def stream_ticks(messages: DataFrame) -> DataFrame:
@@ -49,18 +51,22 @@ def bars_from_windows(windows: DataFrame) -> DataFrame:
                           "open", "high", "low", "close", "vol")
 
 
-def feature_windows(windows: DataFrame, n: int = WINDOW_BARS, interval_seconds: int = 1) -> DataFrame:
-    """Full n-bar windows over a bar-window stream: closes oldest first, mean, deviation."""
-    span = f"{n * interval_seconds} seconds"
-    step = f"{interval_seconds} seconds"
-    agg = (windows.groupBy(F.window("window", span, step).alias("fw"), "symbol")
-           .agg(F.collect_list(F.struct(F.col("window.end").alias("t"), "close")).alias("_pts"),
-                F.avg("close").alias("_sma"), F.stddev_samp("close").alias("_vol")))
-    full = agg.where(F.size("_pts") == n)
-    return full.select(
-        "symbol",
-        plus_seconds(F.col("fw.end"), interval_seconds).alias("event_ts"),
-        F.col("fw.end").alias("last_bar_ts"),
-        F.transform(F.array_sort("_pts"), lambda p: p["close"]).alias(f"past_{n}"),
-        F.col("_sma").alias(f"sma_{n}"),
-        F.col("_vol").alias(f"vol_{n}"))
+def feature_batches(path: str, sink: Callable[[DataFrame, int], None], n: int = WINDOW_BARS,
+                    interval_seconds: int = 1) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function for final bars that hands the full n-bar windows they close to ``sink``.
+
+    Bars arrive once, when the watermark passes their end, and never before
+    earlier ones.  So each micro-batch needs only the bars of the last ``n - 1``
+    intervals besides its own, at most ``n - 1`` a symbol.  They are kept in
+    ``path``, in a folder for each micro-batch, so that a replayed one finds what
+    it had.
+    """
+    def write(bars: DataFrame, batch: int) -> None:
+        before = latest_version(bars.sparkSession, path, RECENT, batch)
+        held = before.unionByName(bars.select("symbol", "event_ts", "close")).persist()
+        sink(rolling_features(held, n, interval_seconds), batch)
+        newest = held.agg(F.max(F.unix_micros("event_ts"))).first()[0] or 0
+        recent = F.unix_micros("event_ts") > newest - (n - 1) * interval_seconds * 1_000_000
+        write_once(held.where(recent).coalesce(1), path, str(batch))
+        held.unpersist()
+    return write

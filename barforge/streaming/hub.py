@@ -7,7 +7,6 @@ service follows a broker until it is stopped or works through a stored topic.
 from __future__ import annotations
 
 import time
-from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,13 +43,13 @@ def wait_together(queries: list[StreamingQuery], to_end: bool = False) -> None:
 
 
 def start_all(spark: SparkSession, checkpoints: str, trigger: dict, writers: dict[str, DataStreamWriter],
-              chained: Collection[str] = ()) -> list[StreamingQuery]:
+              ) -> list[StreamingQuery]:
     """Start named writers with a checkpoint each; none stays running if one can't start."""
     queries = []
     try:
         for name, writer in writers.items():
             writer = writer.option("checkpointLocation", f"{checkpoints}/{name}").trigger(**trigger)
-            queries.append(start(writer, spark, name in chained))
+            queries.append(start(writer, spark, chained=False))
     except Exception:
         for q in queries:
             q.stop()
@@ -90,15 +89,14 @@ def start_tick_hub(spark: SparkSession, ticks: Topic, bars: Topic, forecasts: To
     The two queries have a checkpoint each in ``checkpoints`` and go on from
     there when started again.  Pass them to :func:`wait_together`.
     """
-    def windows() -> DataFrame:
-        return sbars.bar_windows(sbars.stream_ticks(ticks.stream(spark)))
-
-    publish_bars = (sbars.bars_from_windows(windows()).writeStream.outputMode("update")
-                    .foreachBatch(publisher(bars, msg_ops.encode_bars)))
-    publish_forecasts = (forecast_rows(sbars.feature_windows(windows())).writeStream.outputMode("append")
-                         .foreachBatch(publisher(forecasts, msg_ops.encode_forecasts)))
-    return start_all(spark, checkpoints, trigger, {"bars": publish_bars, "forecasts": publish_forecasts},
-                     chained=["forecasts"])
+    def made() -> DataFrame:
+        return sbars.bars_from_windows(sbars.bar_windows(sbars.stream_ticks(ticks.stream(spark))))
+
+    forecast = publisher(forecasts, lambda features: msg_ops.encode_forecasts(forecast_rows(features)))
+    return start_all(spark, checkpoints, trigger, {
+        "bars": made().writeStream.outputMode("update").foreachBatch(publisher(bars, msg_ops.encode_bars)),
+        "forecasts": made().writeStream.outputMode("append").foreachBatch(
+            sbars.feature_batches(f"{checkpoints}/recent-bars", forecast))})
 
 
 def published_bars(bars: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from barforge.operators import merge
 from barforge.operators import messages as msg_ops
 from barforge.operators import trades as trade_ops
 from barforge.plans import frames, serving, streams, ticks
+from barforge.sources.folders import complete_folders
 from barforge.sources.live import Topic
 from barforge.sources.replay import Replay, stage_replay
 from barforge.sources.topics import read_table
@@ -62,6 +63,27 @@ def test_stream_features_are_batch_features(spark, folder):
     assert {k for k in want_rows if k[1] <= limit} <= set(got_rows)
 
 
+def test_features_across_micro_batches(spark):
+    path, out = run_folder(spark, "feature-ticks"), run_folder(spark, "feature-batches")
+    rows = []
+
+    def collect(features, batch):
+        rows.extend((batch, r) for r in features.collect())
+
+    values = ramp_values(100, skip=(20, 63))
+    for at in range(0, len(values), 13):
+        messages(spark, values[at:at + 13], start_offset=at).coalesce(1).write.mode("append").parquet(path)
+    bars = streams.sbars.bars_from_windows(streams.sbars.bar_windows(
+        streams.sbars.stream_ticks(streams._source(spark, Replay(path, 8, 1)))))
+    writer = bars.writeStream.outputMode("append").foreachBatch(streams.sbars.feature_batches(f"{out}/recent", collect))
+    streams.run_to_end(writer, f"{out}/checkpoint", chained=False)
+    # The last tick has second 99, so bars up to second 94 are final; windows over a gap are not full.
+    want = [list(range(100_000 + s - 29, 100_000 + s + 1)) for s in range(94) if not {20, 63} & set(range(s - 29, s + 1)) and s >= 29]
+    assert sorted(r.past_30 for _, r in rows) == want and len({batch for batch, _ in rows}) == 3
+    held = [spark.read.parquet(f"{out}/recent/{name}").count() for name in complete_folders(spark, f"{out}/recent")]
+    assert max(held) <= 29
+
+
 def test_restart_equals_uninterrupted_run(spark, folder):
     restarted = streams.stream_restart(spark, folder)
     src = read_table(spark, folder, "tick_msgs")
