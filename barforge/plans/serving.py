@@ -20,14 +20,16 @@ FORECAST_ROW = ["partition", "offset", "timestamp", "symbol", "event_ts", "windo
                 "past_30", "sma_30", "vol_30", "forecast", "bar_duration_seconds"]
 
 
-def _decoded_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _decoded_bars(spark: SparkSession, tables_dir: str, deduplicate: bool = True) -> DataFrame:
     prepare_session(spark)
-    return msg_ops.decode_bar_messages(read_table(spark, tables_dir, "bar_msgs", spread_on=RECORD_ID))
+    records = read_table(spark, tables_dir, "bar_msgs", spread_on=RECORD_ID)
+    return msg_ops.decode_bar_messages(records, deduplicate)
 
 
-def _decoded_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _decoded_forecasts(spark: SparkSession, tables_dir: str, deduplicate: bool = True) -> DataFrame:
     prepare_session(spark)
-    return msg_ops.decode_forecast_messages(read_table(spark, tables_dir, "forecast_msgs", spread_on=RECORD_ID))
+    records = read_table(spark, tables_dir, "forecast_msgs", spread_on=RECORD_ID)
+    return msg_ops.decode_forecast_messages(records, deduplicate)
 
 
 def _watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,14 +46,14 @@ def forecasts_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _decoded_forecasts(spark, tables_dir).select(*FORECAST_ROW)
 
 
-def known_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+def known_symbols(spark: SparkSession, tables_dir: str, deduplicate: bool = True) -> DataFrame:
     """Bar messages routed to watched symbols, symbol upper-cased."""
-    rows = _decoded_bars(spark, tables_dir).select(*BAR_ROW)
+    rows = _decoded_bars(spark, tables_dir, deduplicate).select(*BAR_ROW)
     return routing.route_known(rows, _watchlist(spark, tables_dir))
 
 
-def _routed_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _decoded_forecasts(spark, tables_dir).select(*FORECAST_ROW)
+def _routed_forecasts(spark: SparkSession, tables_dir: str, deduplicate: bool = True) -> DataFrame:
+    rows = _decoded_forecasts(spark, tables_dir, deduplicate).select(*FORECAST_ROW)
     return routing.route_known(rows, _watchlist(spark, tables_dir))
 
 
@@ -83,12 +85,13 @@ def forecast_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest 100 bars per watched symbol, each in its newest revision."""
-    return srv.recent_bars(bar_view(spark, tables_dir))
+    # Only the newest record of a bar is kept, so copies need no removal of their own.
+    return srv.recent_bars(srv.bar_view(known_symbols(spark, tables_dir, deduplicate=False)))
 
 
 def recent_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest 60 forecasts per watched symbol, each window in its newest version."""
-    return srv.recent_forecasts(forecast_view(spark, tables_dir))
+    return srv.recent_forecasts(srv.forecast_view(_routed_forecasts(spark, tables_dir, deduplicate=False)))
 
 
 def ordered_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
