@@ -50,7 +50,7 @@ def stream_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     replay = _replay(spark, tables_dir, "tick_msgs")
     out = run_folder(spark, "tick-records")
     stream = _source(spark, replay).select("key", "value", "topic", "partition", "offset", "timestamp")
-    run_to_end(stream.writeStream.format("parquet").option("path", out), f"{out}/_checkpoint")
+    run_to_end(stream.writeStream.format("parquet").option("path", out), f"{out}/_checkpoint", spark=spark)
     return spark.read.schema(stream.schema).parquet(out)
 
 
@@ -73,7 +73,7 @@ def run_bar_stream(spark: SparkSession, replay: Replay, out: str, mode: str = "a
     ticks = sbars.stream_ticks(_source(spark, replay))
     bars = sbars.bars_from_windows(sbars.bar_windows(ticks, 1, delay_seconds))
     writer = bars.writeStream.outputMode(mode).foreachBatch(_publish_bars(out))
-    return run_to_end(writer, checkpoint or f"{out}/_checkpoint", chained=False)
+    return run_to_end(writer, checkpoint or f"{out}/_checkpoint", chained=False, spark=spark)
 
 
 def stream_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def late_ticks(spark: SparkSession, replay: Replay, delay_seconds: int = WATERMA
     path = run_folder(spark, "tick-batches")
     ticks = sbars.stream_ticks(_source(spark, replay)).select(
         "partition", "offset", "symbol", "event_ts", bar_end(F.col("event_ts"), 1).alias("bar_end"))
-    run_to_end(ticks.writeStream.foreachBatch(batch_writer(path)), f"{path}/_checkpoint")
+    run_to_end(ticks.writeStream.foreachBatch(batch_writer(path)), f"{path}/_checkpoint", spark=spark)
     tagged = read_batches(spark, path, ticks.schema).withColumnRenamed("batch", "batch_id")
     # One row a micro-batch.
     earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -127,7 +127,8 @@ def stream_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "stream-features")
     bars = sbars.bars_from_windows(sbars.bar_windows(sbars.stream_ticks(_source(spark, replay))))
     features = sbars.feature_batches(f"{out}/recent-bars", batch_writer(f"{out}/rows"))
-    run_to_end(bars.writeStream.outputMode("append").foreachBatch(features), f"{out}/_checkpoint", chained=False)
+    run_to_end(bars.writeStream.outputMode("append").foreachBatch(features), f"{out}/_checkpoint",
+               chained=False, spark=spark)
     return read_batches(spark, f"{out}/rows", FEATURES).drop("batch")
 
 
@@ -154,7 +155,7 @@ def stream_ingest_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
         frames = spark.readStream.schema(FRAME_SCHEMA).option("maxFilesPerTrigger", files).parquet(path)
         msgs = trade_ops.trade_messages(frames)
         writer = msgs.writeStream.format("parquet").option("path", out)
-        run_to_end(writer, f"{out}/_checkpoint")
+        run_to_end(writer, f"{out}/_checkpoint", spark=spark)
     return spark.read.schema("frame_id bigint, key string, value string").parquet(out)
 
 
@@ -227,7 +228,7 @@ def _run_retention(spark: SparkSession, tables_dir: str, table: str, decode, vie
     out = run_folder(spark, name)
     snaps = retain(_routed_stream(spark, tables_dir, table, decode, view))
     run_to_end(snaps.writeStream.outputMode("update").foreachBatch(latest_writer(f"{out}/latest", "symbol")),
-               f"{out}/_checkpoint")
+               f"{out}/_checkpoint", spark=spark)
     return out
 
 
@@ -319,7 +320,8 @@ def run_bar_table(spark: SparkSession, replay: Replay, table: str, checkpoint: s
     """
     decoded = msg_ops.decode_bar_messages(_source(spark, replay), deduplicate=False)
     return run_to_end(decoded.writeStream.foreachBatch(
-        lambda rows, batch: merge.upsert(merge.bar_revisions(rows), table, merge.BAR_KEY, batch)), checkpoint)
+        lambda rows, batch: merge.upsert(merge.bar_revisions(rows), table, merge.BAR_KEY, batch)), checkpoint,
+        spark=spark)
 
 
 def bar_table(spark: SparkSession, table: str) -> DataFrame:

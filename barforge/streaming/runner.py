@@ -63,12 +63,17 @@ def start(writer, spark: SparkSession | None = None, chained: bool = True) -> St
             spark.conf.set(key, value)
 
 
-def run_to_end(writer, checkpoint: str, *, query_name: str | None = None, chained: bool = True) -> StreamingQuery:
-    """Start ``writer`` with an available-now trigger and wait until it has consumed everything."""
+def run_to_end(writer, checkpoint: str, *, query_name: str | None = None, chained: bool = True,
+               spark: SparkSession | None = None) -> StreamingQuery:
+    """Start ``writer`` with an available-now trigger and wait until it has consumed everything.
+
+    Pass the writer's session as ``spark`` after other queries with Python
+    sinks: those can leave a session of their own as the active one.
+    """
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if query_name:
         w = w.queryName(query_name)
-    q = start(w, chained=chained)
+    q = start(w, spark, chained)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
