@@ -1,18 +1,19 @@
 """Removal of repeated byte strings by merging Burrows-Wheeler transforms.
 
-Only text around seeds that several documents share can be repeated.  It is cut
-into cells, one for every seed, and cells with equal seeds meet in a task.  Where
-a seed has more text than a shard, its cells are cut around longer seeds.  The task makes the Burrows-Wheeler transform of each of its shards of cells and
-merges them by refining their interleave, one symbol deeper a round: suffixes
-are not sorted again, and the places where neighbours part give the common
-prefixes.  After ``WINDOW`` rounds, rows that never parted are the repeated
-strings.
+Every text is cut into cells: runs of windows that share a seed, the 16 bytes in
+them with the least hash.  Equal windows have equal seeds, so only cells whose
+seed stands in several texts can hold repeated strings.  Of these, equal cells are
+settled by their hashes: the document with the least id keeps the text.  Only where
+a seed has different cells does their text meet in a task.  It makes the
+Burrows-Wheeler transform of each of its shards of cells and merges them by refining
+their interleave, ``STEP`` bytes deeper a round: suffixes are not sorted again, and
+the places where neighbours part give the common prefixes.  After ``WINDOW`` bytes,
+rows that never parted are the repeated strings.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,39 +22,50 @@ from pyspark.sql import functions as F
 
 from barforge.config import run_folder, ship_by_value
 from barforge.llm.columns import read_documents
-from barforge.llm.repeated_windows import as_runs, unroll
-from barforge.llm.window_hashes import map_rows, window_hashes
+from barforge.llm.window_hashes import map_rows, mix
 
 WINDOW = 50             # bytes
 SEED = 16               # bytes of a seed; every window has one
-LONGER_SEEDS = 32, WINDOW   # bytes of seeds for text that too many cells share; the last is a whole window
-SHARD_BYTES = 500_000   # text in one shard of a merge
-SAMPLED = 16            # one in so many distinct cells is weighed to find seeds with more text than a shard
+STEP = 10               # bytes that a round of merging adds to the common prefixes; divides WINDOW
+SHARD_BYTES = 500_000   # text in one shard of a merge; a seed with more is settled window by window
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def slide(values: np.ndarray, width: int, least: bool) -> np.ndarray:
-    """The least or greatest of every ``width`` neighbouring values."""
-    pick, done = np.minimum if least else np.maximum, 1
+def slide(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` neighbouring values."""
+    done = 1
     while done < width:
         step = min(done, width - done)
-        values = pick(values[:len(values) - step], values[step:])
+        values = np.minimum(values[:len(values) - step], values[step:])
         done += step
     return values
 
 
-def seeds(text: bytes, size: int = SEED) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all strings of ``size`` bytes, and for every window the place of the least in it."""
-    hashes, span = window_hashes(np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), size), WINDOW - size + 1
-    if len(hashes) < span:
-        return hashes, np.empty(0, np.int64)
-    least = slide(hashes, span, True)
-    edge = np.zeros(span - 1, np.uint64)
-    is_seed = hashes == slide(np.concatenate([edge, least, edge]), span, False)
-    at = np.flatnonzero(is_seed)
-    nth = np.searchsorted(at, np.arange(len(least)))
-    while len(wrong := np.flatnonzero(hashes[at[nth]] != least)):
-        nth[wrong] += 1
-    return hashes, at[nth]
+def seed_hashes(text: bytes) -> np.ndarray:
+    """Hashes of all strings of ``SEED`` bytes in a text that has at least one."""
+    words = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
+    return mix(words[:-8], words[8:])
+
+
+def window_at(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hashes of the windows that start at ``at``, from those of all seeds."""
+    return mix(mix(hashes[at], hashes[at + SEED]), mix(hashes[at + 2 * SEED], hashes[at + WINDOW - SEED]))
+
+
+def cut_cells(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all seeds; then for every cell its seed, first window and number of windows."""
+    if len(text) < WINDOW:
+        return (*[np.empty(0, np.uint64)] * 2, *[np.empty(0, np.int64)] * 2)
+    hashes, most = seed_hashes(text), WINDOW - SEED + 1
+    least = slide(hashes, most)
+    start = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    n = np.diff(np.append(start, len(least)))
+    if n.max() > most:      # periodic text
+        parts = -(-n // most)
+        nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        start = np.repeat(start, parts) + most * nth
+        n = np.diff(np.append(start, len(least)))
+    return hashes, least[start], start, n
 
 
 def texts(batch: pa.RecordBatch) -> list[bytes]:
@@ -61,88 +73,46 @@ def texts(batch: pa.RecordBatch) -> list[bytes]:
 
 
 def list_seeds(batch: pa.RecordBatch) -> list:
-    """``seed, row, place`` for the distinct seeds of every text."""
-    found = []
-    for text in texts(batch):
-        hashes, chosen = seeds(text)
-        places = np.unique(chosen)
-        values, first = np.unique(hashes[places], return_index=True)
-        found.append((values.view(np.int64), places[first]))
+    """``seed, row, nth`` for the distinct seeds of every text; ``nth`` counts its cells."""
+    found = [np.unique(cut_cells(text)[1], return_index=True) for text in texts(batch)]
     rows = np.repeat(batch.column("row").to_numpy(), [len(v) for v, _ in found])
-    return [np.concatenate([v for v, _ in found]), rows, np.concatenate([p for _, p in found])]
+    return [np.concatenate([v for v, _ in found]).view(np.int64), rows, np.concatenate([k for _, k in found])]
 
 
-def mark_shared(batch: pa.RecordBatch) -> list:
-    """The batch with ``runs`` of windows whose seed other texts have, in place of ``alone``."""
-    runs = []
+def keep_shared(batch: pa.RecordBatch) -> list:
+    """The batch with ``seed, hash, start, n`` of all cells whose seed other texts have, in place of ``alone``."""
+    cells = []
     for text, alone in zip(texts(batch), batch.column("alone").to_pylist(), strict=True):
-        hashes, chosen = seeds(text)
-        runs.append(as_runs(~np.isin(hashes[chosen], hashes[np.array(alone or [], np.int64)])))
-    return [*(batch.column(c) for c in ("row", "doc_id", "text")), runs]
+        hashes, seed, start, n = cut_cells(text)
+        shared = ~np.isin(seed, seed[np.array(alone or [], np.int64)])
+        seed, start, n = seed[shared], start[shared], n[shared]
+        whole = mix(mix(window_at(hashes, start), window_at(hashes, start + n - 1)), n.astype(np.uint64)) if len(n) else seed
+        cells.append((seed.view(np.int64), whole.view(np.int64), start, n))
+    return [*(batch.column(c) for c in ("row", "doc_id", "text")), *map(list, zip(*cells, strict=True))]
 
 
-def choose_seeds(text: bytes, at: np.ndarray, full: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and place of the seed of every window in ``at``.
+def stable_order(ranks: np.ndarray) -> np.ndarray:
+    """Places in order of their ranks, equal ones as they stand."""
+    return (np.sort(ranks << np.uint64(32) | np.arange(len(ranks), dtype=np.uint64)) & np.uint64(2**32 - 1)).view(np.int64)
 
-    ``full`` has the seeds of each size that have too much text; windows with
-    one of those take a longer seed.  Equal windows always choose equal seeds.
-    """
-    hashes, chosen = seeds(text)
-    places = chosen[at]
-    values, left = hashes[places].view(np.int64), np.arange(len(at))
-    for size, known in zip(LONGER_SEEDS, full, strict=False):
-        left = left[np.isin(values[left], known)]
-        if not len(left):
-            break
-        hashes, chosen = seeds(text, size)
-        places[left] = chosen[at[left]]
-        values[left] = hashes[places[left]].view(np.int64)
-    return values, places
-
-
-def cut_cells(batch: pa.RecordBatch, full: list[np.ndarray]) -> list:
-    """``seed, cell, doc_id, row, start``: for every seed the text of all windows that chose it."""
-    out: list[tuple] = []
-    for text, runs, doc, row in zip(texts(batch), *(batch.column(c).to_pylist() for c in ("runs", "doc_id", "row")),
-                                    strict=True):
-        at = unroll(runs)
-        values, places = choose_seeds(text, at, full)
-        first = np.flatnonzero(np.concatenate([[True], (places[1:] != places[:-1]) | (values[1:] != values[:-1])
-                                               | (at[1:] != at[:-1] + 1)]))
-        last = np.concatenate([first[1:], [len(at)]]) - 1
-        out.extend((v, text[a:b + WINDOW], doc, row, a)
-                   for v, a, b in zip(values[first].tolist(), at[first].tolist(), at[last].tolist(), strict=True))
-    return [list(c) for c in zip(*out, strict=True)] if out else [[]] * 5
-
-
-def full_seeds(cells: DataFrame) -> np.ndarray:
-    """Seeds whose distinct cells have more text than a shard; at most one per shard of text comes to the driver."""
-    weighed = cells.select("seed", F.xxhash64("cell").alias("hash"), F.length("cell").alias("n"))
-    sizes = (weighed.where(F.pmod("hash", F.lit(SAMPLED)) == 0).distinct()
-             .groupBy("seed").agg((SAMPLED * F.sum("n")).alias("n")))
-    return np.array([r.seed for r in sizes.where(F.col("n") > SHARD_BYTES).select("seed").collect()], np.int64)
-
-
-def deal_cells(shared: DataFrame) -> DataFrame:
-    """The cells of all ``shared`` texts, with so long seeds that no seed has much more text than a shard."""
-    def cut(full: list[np.ndarray]) -> DataFrame:
-        return map_rows(shared, "seed long, cell binary, doc_id long, row long, start int", partial(cut_cells, full=full))
-
-    full: list[np.ndarray] = []
-    for _ in LONGER_SEEDS:
-        found = full_seeds(cut(full))
-        if not len(found):
-            break
-        full.append(found)
-    return cut(full)
-
-
-def transform(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes of a cyclic text in order of their first ``WINDOW`` symbols, and the symbols before them."""
-    around = np.concatenate([symbols, np.resize(symbols, WINDOW)])
-    keys = np.lib.stride_tricks.sliding_window_view(around, WINDOW)[:len(symbols)]
-    order = np.argsort(np.ascontiguousarray(keys).view(f"V{WINDOW}").ravel().view(f"S{WINDOW}"), kind="stable")
-    return order, symbols[order - 1]
+
+def symbols(joined: bytes) -> np.ndarray:
+    """Ranks of the strings of ``STEP`` bytes at all places of a cyclic text."""
+    words = np.ndarray((len(joined) + STEP - 8,), "<u8", joined + (joined * STEP)[:STEP], strides=(1,))
+    words = mix(words[:len(joined)], words[STEP - 8:])
+    order = np.argsort(words)
+    ranks = np.empty(len(words), np.uint64)
+    ranks[order] = np.concatenate([[0], np.cumsum(words[order[1:]] != words[order[:-1]])])
+    return ranks
+
+
+def transform(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes of a cyclic text in order of their first ``WINDOW`` bytes, and the symbols before them."""
+    order = np.arange(len(ranks))
+    for _ in range(WINDOW // STEP):
+        order = (order - STEP) % len(ranks)
+        order = order[stable_order(ranks[order])]
+    return order, ranks[(order - STEP) % len(ranks)]
 
 
 def merged_blocks(shards: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -150,11 +120,11 @@ def merged_blocks(shards: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     orders, transforms = zip(*map(transform, shards), strict=True)
     source = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s) for s in shards])
     block = np.zeros(len(source), np.int32)
-    before = np.empty(len(source), np.uint8)
-    for _ in range(WINDOW):
-        for k, symbols in enumerate(transforms):
-            before[source == k] = symbols
-        order = np.argsort(before, kind="stable")
+    before = np.empty(len(source), np.uint64)
+    for _ in range(WINDOW // STEP):
+        for k, own in enumerate(transforms):
+            before[source == k] = own
+        order = stable_order(before)
         source, symbol, block = source[order], before[order], block[order]
         parted = (symbol[1:] != symbol[:-1]) | (block[1:] != block[:-1])
         block = np.concatenate([[0], np.cumsum(parted, dtype=np.int32)])
@@ -165,38 +135,38 @@ def merged_blocks(shards: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return suffix, block
 
 
-def first_seen(cells: list[bytes], docs: np.ndarray) -> list[list[int]]:
-    """For every cell, runs of windows that no cell of a lesser document has."""
-    sizes = np.array([len(c) + 1 for c in cells])
-    ends = np.cumsum(sizes)
-    # A zero ends each cell; UTF-8 has no byte 255, so the others can move up by one.
-    joined = np.frombuffer(b"\xff".join([*cells, b""]), np.uint8) + np.uint8(1)
-    half = ends[np.searchsorted(ends, ends[-1] // 2)]
-    suffix, block = merged_blocks([s for s in (joined[:half], joined[half:]) if len(s)])
+def first_seen(cells: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows that no cell of a lesser document has: number of the cell, first window, number of windows."""
+    sizes = np.array([len(c) for c in cells])
+    ends, joined = np.cumsum(sizes), b"".join(cells)
+    half, ranks = ends[np.searchsorted(ends, ends[-1] // 2)], symbols(joined)
+    suffix, block = merged_blocks([s for s in (ranks[:half], ranks[half:]) if len(s)])
+    whole = np.zeros(len(joined) + 1, np.int8)     # where windows start that end in the same cell
+    whole[ends - sizes] += 1
+    whole[ends - WINDOW + 1] -= 1
+    whole = np.cumsum(whole[:-1], dtype=np.int8) > 0
+    held = whole[suffix]
+    suffix, block = suffix[held], block[held]
     owner = np.repeat(docs, sizes)[suffix]
-    starts = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
-    least = np.minimum.reduceat(owner, starts)
-    first = np.empty(len(joined), bool)
-    first[suffix] = owner == least[block]
-    return [as_runs(first[b - n:b - WINDOW]) for n, b in zip(sizes.tolist(), ends.tolist(), strict=True)]
+    parted = np.concatenate([[True], block[1:] != block[:-1]])
+    least = np.minimum.reduceat(owner, np.flatnonzero(parted))
+    first = np.zeros(len(joined) + 2, np.int8)
+    first[suffix + 1] = owner == least[np.cumsum(parted) - 1]
+    edges = np.flatnonzero(np.diff(first))
+    cell = np.searchsorted(ends, edges[::2], side="right")
+    return cell, edges[::2] - (ends - sizes)[cell], edges[1::2] - edges[::2]
 
 
 def merge_cells(cells: DataFrame) -> DataFrame:
-    """``row, seen``: places of windows that occur first in a row, as ``[start, end, ...]``.
-
-    Equal cells are one, of the least document, before they are dealt out; so
-    however many copies a passage has, it is merged once.
-    """
+    """``row, start, n``: runs of windows that occur first in a row, from ``seed, cell, doc_id, row, start``."""
     ship_by_value()
-    once = cells.groupBy("seed", "cell").agg(F.min(F.struct("doc_id", "row", "start")).alias("at"))
-    schema = "row long, seen array<int>"
 
     def answer(held: list[tuple]) -> pa.RecordBatch:
-        docs = np.array([h[2] for h in held], np.int64)
-        runs = first_seen([h[1] for h in held], docs)
-        seen = [[x + h[4] for x in r] for h, r in zip(held, runs, strict=True)]
-        return pa.RecordBatch.from_arrays([pa.array([h[3] for h in held], pa.int64()),
-                                           pa.array(seen, pa.list_(pa.int32()))], ["row", "seen"])
+        _, text, docs, rows, starts = zip(*held, strict=True)
+        cell, start, n = first_seen(list(text), np.array(docs, np.int64))
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.array(rows, np.int64)[cell]), pa.array((np.array(starts)[cell] + start).astype(np.int32)),
+            pa.array(n.astype(np.int32))], ["row", "start", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -210,28 +180,71 @@ def merge_cells(cells: DataFrame) -> DataFrame:
         if held:
             yield answer(held)
 
-    return (once.select("seed", "cell", "at.doc_id", "at.row", "at.start").repartition("seed")
-            .sortWithinPartitions("seed").mapInArrow(run, schema))
+    return (cells.select("seed", "cell", "doc_id", "row", "start").repartition("seed")
+            .sortWithinPartitions("seed").mapInArrow(run, "row long, start int, n int"))
+
+
+def fetch_text(marked: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``seed, cell, doc_id, row, start``: the ``wanted`` cells with their text.
+
+    Where a seed has more text than a shard, each window is a cell of its own.  Equal
+    cells are one, of the least document, so a merge never holds much more than a shard.
+    """
+    def piece(seed, start, size):
+        return F.struct(seed.alias("seed"), F.substring(F.col("text").cast("binary"), start + 1, size).alias("cell"),
+                        start.alias("start"))
+
+    def pieces(c):
+        windows = F.transform(F.sequence(c.start, c.start + c.n - 1), lambda at: piece(
+            F.xxhash64(F.substring(F.col("text").cast("binary"), at + 1, F.lit(WINDOW))), at, F.lit(WINDOW)))
+        return F.when(c.size > SHARD_BYTES, windows).otherwise(F.array(piece(c.seed, c.start, c.n + WINDOW - 1)))
+
+    asked = wanted.groupBy("row").agg(F.collect_list(F.struct("seed", "size", "start", "n")).alias("cells"))
+    found = marked.select("row", "doc_id", "text").join(asked, "row").select(
+        F.coalesce("doc_id", F.lit(-2**63)).alias("doc_id"), "row", F.inline(F.flatten(F.transform("cells", pieces))))
+    return found.groupBy("seed", "cell").agg(F.min(F.struct("doc_id", "row", "start")).alias("at")).select(
+        "seed", "cell", "at.*")
+
+
+def covered(start: np.ndarray, n: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie in one of the runs."""
+    return np.cumsum(np.bincount(start, minlength=size + 1) - np.bincount(start + n, minlength=size + 1))[:size] > 0
 
 
 def drop_repeats(batch: pa.RecordBatch) -> list:
-    """``doc_id, kept, n_bytes, n_removed, n_spans`` of texts with ``runs`` and what is ``seen`` first in them."""
+    """``doc_id, kept, n_bytes, n_removed, n_spans`` of texts with shared cells, and the runs ``seen`` first in them."""
     out = []
-    for text, runs, seen in zip(texts(batch), *(batch.column(c).to_pylist() for c in ("runs", "seen")), strict=True):
-        at = unroll(runs)
-        own = unroll([x for r in seen or [] for x in r])
-        if len(at) and len(own):    # a window seen first here may stand here again
-            hashes = window_hashes(np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), WINDOW)
-            at = at[~np.isin(hashes[at], hashes[own])]
-        edges = np.zeros(len(text) + 1, np.int32)
-        edges[at] += 1
-        edges[at + WINDOW] -= 1
-        gone = np.cumsum(edges[:-1]) > 0
+    for text, start, n, seen in zip(texts(batch), *(batch.column(c).to_pylist() for c in ("start", "n", "seen")),
+                                    strict=True):
+        if not start:
+            out.append((text, len(text), 0, 0))
+            continue
+        gone = covered(np.array(start), np.array(n), len(text))
+        if seen:
+            own = covered(np.array([s["start"] for s in seen]), np.array([s["n"] for s in seen]), len(text))
+            gone &= ~own
+            if gone.any():      # a window seen first here may stand here again
+                hashes, at = seed_hashes(text), np.flatnonzero(gone)
+                gone[at[np.isin(window_at(hashes, at), window_at(hashes, np.flatnonzero(own)))]] = False
+        at = np.flatnonzero(gone)
+        gone = covered(at, np.full(len(at), WINDOW), len(text))
         kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
-        out.append((kept, len(text), int(gone.sum()), len(as_runs(gone)) // 2))
+        out.append((kept, len(text), int(gone.sum()), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())))
     return [batch.column("doc_id"), *([r[k] for r in out] for k in range(4))]
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read again; the shuffle files behind it are deleted."""
+    spark = df.sparkSession
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.parquet(path)
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, kept, n_bytes, n_removed, n_spans`` of every row of ``docs``.
 
@@ -239,18 +252,25 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``WINDOW`` bytes that also start in a document with a lesser ``doc_id``.
     Null texts are empty; null ids are less than all others.
     """
-    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "suffixes")
+    folder = run_folder(docs.sparkSession, "suffixes")
     named = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long"), "text")
-    listed = map_rows(named.select("row", "text"), "seed long, row long, place int", list_seeds)
-    once = listed.groupBy("seed").agg(F.count("*").alias("n"), F.min("row").alias("row"), F.min("place").alias("place"))
-    alone = once.where("n = 1").groupBy("row").agg(F.collect_list("place").alias("alone"))
-    map_rows(named.join(alone, "row", "left").select("row", "doc_id", "text", "alone"),
-             "row long, doc_id long, text string, runs array<int>", mark_shared).write.mode("overwrite").parquet(folder)
-    marked = spark.read.parquet(folder)
-    shared = marked.where(F.size("runs") > 0).withColumn("doc_id", F.coalesce("doc_id", F.lit(-2**63)))
-    seen = merge_cells(deal_cells(shared)).groupBy("row").agg(F.collect_list("seen").alias("seen"))
+    listed = map_rows(named.select("row", "text"), "seed long, row long, nth int", list_seeds)
+    once = listed.groupBy("seed").agg(F.count("*").alias("k"), F.min("row").alias("row"), F.min("nth").alias("nth"))
+    alone = stored(once.where("k = 1").groupBy("row").agg(F.collect_list("nth").alias("alone")), f"{folder}/alone")
+    marked = stored(map_rows(named.join(alone, "row", "left").select("row", "doc_id", "text", "alone"),
+                             "row long, doc_id long, text string, seed array<long>, hash array<long>, start array<int>, "
+                             "n array<int>", keep_shared), f"{folder}/marked")
+    shared = marked.select("doc_id", "row", F.inline(F.arrays_zip("seed", "hash", "start", "n")))
+    cells = stored(shared.groupBy("seed", "hash").agg(F.min(F.struct("doc_id", "row", "start", "n")).alias("at"))
+                   .select("seed", "at.row", "at.start", "at.n"), f"{folder}/cells")
+    seeds = cells.groupBy("seed").agg(F.count("*").alias("k"), F.sum(F.col("n") + WINDOW - 1).alias("size"),
+                                      *(F.min(c).alias(c) for c in ("row", "start", "n")))
+    wanted = cells.join(seeds.where("k > 1").select("seed", "size"), "seed")
+    seen = stored(seeds.where("k = 1").select("row", "start", "n").unionByName(
+        merge_cells(fetch_text(marked, wanted))), f"{folder}/seen")
+    seen = seen.groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("seen"))
     result = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
-    return map_rows(marked.join(seen, "row", "left").select("doc_id", "text", "runs", "seen"), result, drop_repeats)
+    return map_rows(marked.join(seen, "row", "left").select("doc_id", "text", "start", "n", "seen"), result, drop_repeats)
 
 
 def document_suffixes(spark: SparkSession, tables_dir: str) -> DataFrame:
