@@ -184,8 +184,8 @@ def merge_cells(cells: DataFrame) -> DataFrame:
             .sortWithinPartitions("seed").mapInArrow(run, "row long, start int, n int"))
 
 
-def fetch_text(marked: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``seed, cell, doc_id, row, start``: the ``wanted`` cells with their text.
+def fetch_text(marked: DataFrame, asked: DataFrame) -> DataFrame:
+    """``seed, cell, doc_id, row, start``: the text of the ``cells`` that are ``asked`` for in each row.
 
     Where a seed has more text than a shard, each window is a cell of its own.  Equal
     cells are one, of the least document, so a merge never holds much more than a shard.
@@ -199,7 +199,6 @@ def fetch_text(marked: DataFrame, wanted: DataFrame) -> DataFrame:
             F.xxhash64(F.substring(F.col("text").cast("binary"), at + 1, F.lit(WINDOW))), at, F.lit(WINDOW)))
         return F.when(c.size > SHARD_BYTES, windows).otherwise(F.array(piece(c.seed, c.start, c.n + WINDOW - 1)))
 
-    asked = wanted.groupBy("row").agg(F.collect_list(F.struct("seed", "size", "start", "n")).alias("cells"))
     found = marked.select("row", "doc_id", "text").join(asked, "row").select(
         F.coalesce("doc_id", F.lit(-2**63)).alias("doc_id"), "row", F.inline(F.flatten(F.transform("cells", pieces))))
     return found.groupBy("seed", "cell").agg(F.min(F.struct("doc_id", "row", "start")).alias("at")).select(
@@ -239,7 +238,7 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     before = spark.conf.get(CLEAN_UP, "false")
     spark.conf.set(CLEAN_UP, "true")
     try:
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(CLEAN_UP, before)
     return spark.read.parquet(path)
@@ -263,11 +262,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared = marked.select("doc_id", "row", F.inline(F.arrays_zip("seed", "hash", "start", "n")))
     cells = stored(shared.groupBy("seed", "hash").agg(F.min(F.struct("doc_id", "row", "start", "n")).alias("at"))
                    .select("seed", "at.row", "at.start", "at.n"), f"{folder}/cells")
-    seeds = cells.groupBy("seed").agg(F.count("*").alias("k"), F.sum(F.col("n") + WINDOW - 1).alias("size"),
-                                      *(F.min(c).alias(c) for c in ("row", "start", "n")))
-    wanted = cells.join(seeds.where("k > 1").select("seed", "size"), "seed")
-    seen = stored(seeds.where("k = 1").select("row", "start", "n").unionByName(
-        merge_cells(fetch_text(marked, wanted))), f"{folder}/seen")
+    seeds = stored(cells.groupBy("seed").agg(F.count("*").alias("k"), F.sum(F.col("n") + WINDOW - 1).alias("size"),
+                                             *(F.min(c).alias(c) for c in ("row", "start", "n"))), f"{folder}/seeds")
+    asked = stored(cells.join(seeds.where("k > 1").select("seed", "size"), "seed").groupBy("row").agg(
+        F.collect_list(F.struct("seed", "size", "start", "n")).alias("cells")), f"{folder}/asked")
+    merged = merge_cells(stored(fetch_text(marked, asked), f"{folder}/pieces"))
+    seen = stored(seeds.where("k = 1").select("row", "start", "n").unionByName(merged), f"{folder}/seen")
     seen = seen.groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("seen"))
     result = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
     return map_rows(marked.join(seen, "row", "left").select("doc_id", "text", "start", "n", "seen"), result, drop_repeats)
