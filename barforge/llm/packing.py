@@ -5,10 +5,12 @@ them.  So Spark counts pieces by length, the driver completes sequences on that
 bounded table, and tasks look up the place of every piece by its rank among the
 pieces of its length.
 
-A sequence is completed around the largest piece left, with the filling that
-wastes least of its free room.  Fillings of equal length are one: the one with
-the longest pieces dominates the others, as short pieces are easier to place
-later.  So every number of copies of every length is tried, in bounded time.
+A sequence is completed around the largest piece left.  Its fillings are the
+branches of a search, those that waste least first.  A filling is dominated, and
+left out, if another piece fits or could take the place of one or two shorter ones.  A
+branch is cut when the room wasted on it already costs as many sequences as the
+best packing found.  The search ends when no packing can be better, or after
+``BRANCHES`` sequences more.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from barforge.llm.columns import read_documents
 from barforge.llm.word_encoding import END_ID, slices, tokenizer_path, word_table
 
 SEQUENCE_TOKENS = 4096
+BRANCHES = 2000         # fillings tried for a better packing once there is one
 RANK_SALTS = 64         # parts in which the pieces of one length are ranked
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -65,57 +68,115 @@ class Run(NamedTuple):
     offset: int
 
 
-def best_filling(lengths: list[int], counts: dict[int, int], room: int) -> list[tuple[int, int]]:
-    """Pieces (length, copies) that leave the least of ``room`` free, the longest ones that do.
+def fillings(counts: dict[int, int], room: int) -> Iterator[list[tuple[int, int]]]:
+    """Undominated choices of pieces (length, copies) for ``room``: the fullest first, then those with the longest pieces.
 
-    ``lengths`` are the ascending lengths left.  Bit n of ``sums[k]`` tells
-    whether pieces of the first k lengths can fill exactly n tokens.
+    Bit n of ``sums[k]`` tells whether pieces of the k shortest lengths can fill exactly n tokens.
     """
+    lengths = sorted(x for x, n in counts.items() if n and x <= room)
     sums, within = [1], (2 << room) - 1
-    for size in lengths[:bisect.bisect_right(lengths, room)]:
+    for size in lengths:
         reached, left, step = sums[-1], min(counts[size], room // size), 1
         while left:
             step = min(step, left)
             reached |= reached << step * size & within
             left, step = left - step, 2 * step
         sums.append(reached)
-    filled, best = sums[-1].bit_length() - 1, []
-    for k in range(len(sums) - 1, 0, -1):
-        size = lengths[k - 1]
-        copies = min(counts[size], filled // size)
-        while not sums[k - 1] >> filled - copies * size & 1:
-            copies -= 1
-        if copies:
-            best.append((size, copies))
-            filled -= copies * size
+
+    def choices(filled: int) -> Iterator[list[tuple[int, int]]]:
+        ways = [(len(lengths), filled, [])]
+        while ways:
+            k, left, chosen = ways.pop()
+            while left and lengths[k - 1] > left:
+                k -= 1
+            if not left:
+                yield chosen
+            else:
+                size = lengths[k - 1]
+                ways += [(k - 1, left - n * size, [*chosen, (size, n)] if n else chosen)
+                         for n in range(min(counts[size], left // size) + 1) if sums[k - 1] >> left - n * size & 1]
+
+    def dominated(chosen: list[tuple[int, int]], spare: int) -> bool:
+        held = dict(chosen)
+        parts = [x for x, n in chosen for _ in range(min(n, 2))]
+        pairs = {a + b for i, a in enumerate(parts) for b in parts[i + 1:]}
+        return any(held.get(x, 0) < counts[x] for low, least in [(0, 1), *((x, x + 1) for x in held), *((x, x) for x in pairs)]
+                   for x in lengths[bisect.bisect_left(lengths, least):bisect.bisect_right(lengths, low + spare)])
+
+    reachable = sums[-1]
+    while reachable:
+        filled = reachable.bit_length() - 1
+        reachable ^= 1 << filled
+        yield from (c for c in choices(filled) if not dominated(c, room - filled))
+
+
+def branches(counts: dict[int, int], size: int) -> Iterator[tuple[dict[int, int], int]]:
+    """Sequences around the largest piece left, and how many of each to make: all that the counts allow, or fewer."""
+    largest = max(counts)
+    others = counts | {largest: counts[largest] - 1}
+    for filling in fillings(others, size - largest):
+        pattern = {largest: 1}
+        for length, copies in filling:
+            pattern[length] = pattern.get(length, 0) + copies
+        times = min(counts[x] // n for x, n in pattern.items())
+        while times:
+            yield pattern, times
+            times //= 2
+
+
+def fewest_bins(histogram: dict[int, int], size: int) -> list[tuple[dict[int, int], int]]:
+    """Sequences (length: copies) and how many there are of each, by branch and bound."""
+    counts = {k: n for k, n in histogram.items() if n}
+    total = sum(k * n for k, n in counts.items())
+    # Pieces of over half a sequence need one each.
+    least = max(-(-total // size), sum(n for k, n in counts.items() if 2 * k > size))
+    best, fewest, tried = [], None, 0
+    path, wasted, used = [], 0, 0
+    open_nodes = [branches(counts, size)] if counts else []
+    while open_nodes and fewest != least and tried < BRANCHES:
+        found = next(open_nodes[-1], None)
+        if found:
+            pattern, times = found
+            tried += fewest is not None
+            spare = size - sum(x * n for x, n in pattern.items())
+            if fewest is not None and -(-(total + wasted + times * spare) // size) >= fewest:
+                if -(-(total + wasted + spare) // size) < fewest:
+                    continue
+                found = None        # all other fillings waste as much
+        if found:
+            path.append((pattern, times, spare))
+            wasted, used = wasted + times * spare, used + times
+            for length, copies in pattern.items():
+                counts[length] -= times * copies
+                if not counts[length]:
+                    del counts[length]
+            if counts:
+                open_nodes.append(branches(dict(counts), size))
+                continue
+            best, fewest = [(p, t) for p, t, _ in path], used
+        else:
+            open_nodes.pop()
+        if path:
+            pattern, times, spare = path.pop()
+            wasted, used = wasted - times * spare, used - times
+            for length, copies in pattern.items():
+                counts[length] = counts.get(length, 0) + times * copies
     return best
 
 
 def complete_bins(histogram: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[Run]:
     """Where the pieces of every length go, given how many there are of each.
 
-    Every filling found is used as often as the counts allow, which uses up a
+    Every filling is first used as often as the counts allow, which uses up a
     length; the work depends on the number of lengths, not of pieces.
     """
-    counts = {k: n for k, n in histogram.items() if n}
-    lengths, given, runs, sequence = sorted(counts), dict.fromkeys(counts, 0), [], 0
-    while lengths:
-        largest = lengths[-1]
-        counts[largest] -= 1
-        filling = best_filling([x for x in lengths if counts[x]] if not counts[largest] else lengths,
-                               counts, size - largest)
-        counts[largest] += 1
-        pattern: dict[int, int] = {largest: 1}
-        for length, copies in filling:
-            pattern[length] = pattern.get(length, 0) + copies
-        times, offset = min(counts[x] // n for x, n in pattern.items()), 0
+    given, runs, sequence = dict.fromkeys(histogram, 0), [], 0
+    for pattern, times in fewest_bins(histogram, size):
+        offset = 0
         for length, copies in pattern.items():
             runs.append(Run(length, given[length], sequence, copies, offset))
             given[length] += times * copies
-            counts[length] -= times * copies
             offset += length * copies
-            if not counts[length]:
-                lengths.remove(length)
         sequence += times
     return runs
 
