@@ -61,3 +61,21 @@ def test_differencing_order_of_simulated_series():
     assert (d0 == 0).mean() > 0.85
     assert (d1 >= 1).mean() > 0.6
     assert d2.mean() > d1.mean() > d0.mean()
+
+
+def test_limit_of_roots_and_gradients():
+    """The stability test agrees with the roots themselves, gradients with differences."""
+    rng = np.random.default_rng(4)
+    for k in range(1, 6):
+        coef = rng.normal(size=(300, k)) * 0.6
+        largest = [np.abs(np.roots([1, *-c])).max() for c in coef]
+        assert (arima._roots_within(coef, 1.0) == (np.array(largest) < arima.ROOT_LIMIT)).all()
+    w = rng.normal(size=(3, 20))
+    params = rng.normal(size=(3, 6)) * 0.2
+    for p, q, const in [(2, 3, True), (0, 2, False), (3, 0, True), (1, 4, True)]:
+        k = p + q + const
+        _, gradient = arima._residuals(w, params[:, :k], p, q, const, jac=True)
+        for i in range(k):
+            step = np.eye(k)[i] * 1e-6
+            up, down = (arima._residuals(w, params[:, :k] + s, p, q, const, jac=False)[0] for s in (step, -step))
+            assert np.allclose(gradient[:, i], (up - down) / 2e-6, atol=1e-6)
