@@ -105,3 +105,12 @@ def test_time_blocks_give_the_same_windows(spark):
     hist_small = sorted(map(tuple, features.rolling_history(b, 30, 1, block_bars=30).collect()))
     assert big == small and len(big) > 0
     assert hist_big == hist_small and len(hist_big) == 79
+
+
+def test_tasks_of_bars_are_not_merged(spark):
+    """The hash tables of a bar task need many times the memory of its shuffled rows."""
+    rows = spark.range(100).selectExpr(
+        "'t' topic", "0 partition", "id offset", "'a' symbol", "1.5d price", "1d quantity", "id trade_id",
+        "timestamp_seconds(id) event_ts")
+    plan = bars.ohlcv_bars(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
