@@ -16,6 +16,7 @@ best packing found.  The search ends when no packing can be better, or after
 from __future__ import annotations
 
 import bisect
+import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -132,11 +133,13 @@ def fewest_bins(histogram: dict[int, int], size: int) -> list[tuple[dict[int, in
     least = max(-(-total // size), sum(n for k, n in counts.items() if 2 * k > size))
     best, fewest, tried = [], None, 0
     path, wasted, used = [], 0, 0
-    open_nodes = [branches(counts, size)] if counts else []
-    while open_nodes and fewest != least and tried < BRANCHES:
-        found = next(open_nodes[-1], None)
+    # Only the last node keeps its branches, with their table of sums; of the others, the number taken is known.
+    taken, node = [0] if counts else [], branches(dict(counts), size)
+    while taken and fewest != least and tried < BRANCHES:
+        found = next(node, None)
         if found:
             pattern, times = found
+            taken[-1] += 1
             tried += fewest is not None
             spare = size - sum(x * n for x, n in pattern.items())
             if fewest is not None and -(-(total + wasted + times * spare) // size) >= fewest:
@@ -151,16 +154,19 @@ def fewest_bins(histogram: dict[int, int], size: int) -> list[tuple[dict[int, in
                 if not counts[length]:
                     del counts[length]
             if counts:
-                open_nodes.append(branches(dict(counts), size))
+                taken.append(0)
+                node = branches(dict(counts), size)
                 continue
             best, fewest = [(p, t) for p, t, _ in path], used
         else:
-            open_nodes.pop()
+            taken.pop()
         if path:
             pattern, times, spare = path.pop()
             wasted, used = wasted - times * spare, used - times
             for length, copies in pattern.items():
                 counts[length] = counts.get(length, 0) + times * copies
+        if not found and taken:
+            node = itertools.islice(branches(dict(counts), size), taken[-1], None)
     return best
 
 
