@@ -7,6 +7,7 @@ import pytest
 from barforge.config import run_folder
 from barforge.plans import forecasts, serving, streams, ticks
 from barforge.sources.replay import Replay
+from barforge.streaming import hub
 from tests.conftest import data_dir
 from tests.fixtures import T0, messages, tick_json
 
@@ -63,3 +64,15 @@ def test_update_mode_republishes_a_bar_split_over_micro_batches(spark):
     rows = sorted(spark.read.parquet(f"{out}/rows").collect(), key=lambda r: r.batch)
     assert [(r.close, r.vol) for r in rows] == [(11.0, 2.0), (9.0, 4.0)]
     assert (rows[-1].open, rows[-1].high, rows[-1].low) == (10.0, 11.0, 9.0)
+
+
+
+def test_hub_reads_ticks_again_only_if_some_were_late(spark):
+    late = tick_json("X", 9.0, 2.0, T0, 3)
+    for last, dropped in ((late, True), (tick_json("X", 9.0, 2.0, T0 + 60_000, 3), False)):
+        path = run_folder(spark, "hub-ticks")
+        messages(spark, [tick_json("X", 10.0, 1.0, T0 + 60_000, 1)]).coalesce(1).write.mode("append").parquet(path)
+        messages(spark, [last], start_offset=1).coalesce(1).write.mode("append").parquet(path)
+        replay = Replay(path, 2, 1)
+        query, _ = streams.run_tick_hub(spark, replay, run_folder(spark, "hub"))
+        assert hub.may_have_dropped(query) == dropped == (streams.late_ticks(spark, replay).count() > 0)
