@@ -66,6 +66,13 @@ def test_update_mode_republishes_a_bar_split_over_micro_batches(spark):
     assert (rows[-1].open, rows[-1].high, rows[-1].low) == (10.0, 11.0, 9.0)
 
 
+def test_json_is_checked_before_the_generator(spark, folder):
+    """Generators that hold a parser are not compiled, so nothing else should run in them."""
+    plan = _plan(ticks.valid_ticks(spark, folder))
+    assert "lengthOfJsonArray" in plan
+    assert not [line for line in plan.splitlines() if "Generate" in line and "lengthOfJsonArray" in line]
+
+
 
 def test_hub_reads_ticks_again_only_if_some_were_late(spark):
     late = tick_json("X", 9.0, 2.0, T0, 3)
