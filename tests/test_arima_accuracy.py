@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
-from barforge.operators import arima
+from barforge.operators import arima, forecast
 
 
 def _ar1(rng, n_series, length, phi, c):
@@ -79,3 +80,19 @@ def test_limit_of_roots_and_gradients():
             step = np.eye(k)[i] * 1e-6
             up, down = (arima._residuals(w, params[:, :k] + s, p, q, const, jac=False)[0] for s in (step, -step))
             assert np.allclose(gradient[:, i], (up - down) / 2e-6, atol=1e-6)
+
+
+def test_small_batches_are_fitted_together():
+    """A few histories at a time take longer each."""
+    batches = [pd.Series([[float(i)] * 3] * 4) for i in range(5)]
+    joined = list(forecast.joined_batches(iter(batches), 8))
+    assert [len(b) for b in joined] == [8, 8, 4]
+    assert pd.concat(joined).tolist() == pd.concat(batches).tolist()
+
+
+def test_fits_do_not_depend_on_blocks(monkeypatch):
+    x = np.random.default_rng(5).normal(size=(7, 30)).cumsum(axis=1) + 100
+    whole = arima.auto_arima(x, 5)["forecast"]
+    monkeypatch.setattr(arima, "BLOCK", 2)
+    assert np.array_equal(arima.auto_arima(x, 5)["forecast"], whole)
+    assert np.array_equal(arima.auto_arima(x[:1], 5)["forecast"], whole[:1])
