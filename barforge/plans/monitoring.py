@@ -55,7 +55,8 @@ def every_symbol_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     watched = tick_ops.select_symbols(
         tick_ops.valid_ticks(ticks.tick_messages(spark, tables_dir), deduplicate=False), watchlist)
     out = run_folder(spark, "minute-bars")
-    bar_ops.ohlcv_bars(watched.withColumn("symbol", F.upper("symbol")), 60).write.mode("overwrite").parquet(out)
+    bar_ops.ohlcv_bars(watched.withColumn("symbol", F.upper("symbol")), 60,
+                       n_ticks=read_table(spark, tables_dir, "tick_msgs").count()).write.mode("overwrite").parquet(out)
     rows = minutes.every_minute(spark.read.parquet(out), watch_symbols(watchlist)).withColumnRenamed("past", "past_30")
     same = F.array_min("past_30") == F.array_max("past_30")
     total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)

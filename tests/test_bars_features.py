@@ -114,3 +114,12 @@ def test_tasks_of_bars_are_not_merged(spark):
         "timestamp_seconds(id) event_ts")
     plan = bars.ohlcv_bars(rows)._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
+
+
+def test_bars_have_more_tasks_for_more_ticks(spark):
+    """A task's hash tables grow with its ticks, so each gets a bounded number of them."""
+    rows = spark.range(100).selectExpr(
+        "'t' topic", "0 partition", "id offset", "'a' symbol", "1.5d price", "1d quantity", "id trade_id",
+        "timestamp_seconds(id) event_ts")
+    plan = bars.ohlcv_bars(rows, n_ticks=77 * bars.TASK_TICKS)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(", 77), REPARTITION_BY_NUM") == 2
