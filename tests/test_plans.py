@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from barforge.config import run_folder
+from barforge.operators import bars
 from barforge.plans import forecasts, serving, streams, ticks
 from barforge.sources.replay import Replay
 from barforge.streaming import hub
@@ -73,6 +74,10 @@ def test_json_is_checked_before_the_generator(spark, folder):
     assert not [line for line in plan.splitlines() if "Generate" in line and "lengthOfJsonArray" in line]
 
 
+def test_bar_messages_have_more_tasks_for_more_ticks(spark, folder, monkeypatch):
+    monkeypatch.setattr(bars, "TASK_TICKS", 100)
+    assert _plan(ticks.encode_messages(spark, folder)).count(", 180), REPARTITION_BY_NUM") == 2
+
 
 def test_hub_reads_ticks_again_only_if_some_were_late(spark):
     late = tick_json("X", 9.0, 2.0, T0, 3)
