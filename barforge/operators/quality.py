@@ -9,6 +9,7 @@ from barforge.functions.timecols import plus_seconds
 
 VALUES = ["open", "high", "low", "close", "vol"]
 TOLERANCE = 1e-9        # of the larger magnitude
+TASK_STEPS = 500_000    # forecast steps scored in a task
 
 
 def finite(x: Column) -> Column:
@@ -53,18 +54,22 @@ def published_errors(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
         F.avg(F.abs(F.col("_last") - F.col("_close"))).alias("mae_last"))
 
 
-def step_errors(windows: DataFrame, bars: DataFrame, methods: list[str]) -> DataFrame:
+def step_errors(windows: DataFrame, bars: DataFrame, methods: list[str], *, n_steps: int = 0) -> DataFrame:
     """Mean error of several forecasts per symbol and step.
 
     ``windows`` holds ``symbol``, ``last_bar_ts`` and an array of forecasts for each
     method.  Step ``h`` is scored against the bar that ends ``h`` seconds after
     the last bar seen, where there is one.  NaN forecasts are left out of a
-    method's mean.
+    method's mean.  ``n_steps``, about how many steps all windows have, adds tasks
+    where there are many, so that none sorts more than about ``TASK_STEPS``.
     """
     steps = windows.select("symbol", "last_bar_ts", F.posexplode(F.arrays_zip(*methods)).alias("_i", "_value"))
     steps = steps.select("symbol", (F.col("_i") + 1).cast("int").alias("h"), "_value",
                          plus_seconds(F.col("last_bar_ts"), F.col("_i") + 1).alias("event_ts"))
     closes = bars.where(finite(F.col("close"))).select("symbol", "event_ts", "close")
+    tasks = -(-n_steps // TASK_STEPS)
+    if tasks > int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        steps, closes = (x.repartition(tasks, "symbol", "event_ts") for x in (steps, closes))
     error = {m: F.abs(F.nanvl(F.col(f"_value.{m}"), F.lit(None)) - F.col("close")) for m in methods}
     return steps.join(closes, ["symbol", "event_ts"]).groupBy("symbol", "h").agg(
         F.count("*").alias("n"), *[F.avg(error[m]).alias(f"mae_{m}") for m in methods],

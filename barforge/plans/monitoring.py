@@ -37,15 +37,18 @@ def published_forecast_errors(spark: SparkSession, tables_dir: str) -> DataFrame
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Errors of the automatic forecast at each step, beside drift and a repeated last close."""
     out = run_folder(spark, "backtest")
-    ticks.ohlcv_bars(spark, tables_dir).write.mode("overwrite").parquet(out)       # read by windows and scores
-    bars = spark.read.parquet(out)
+    ticks.ohlcv_bars(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/bars")     # read by windows and scores
+    bars = spark.read.parquet(f"{out}/bars")
     windows = ticks.feature_ops.rolling_features(bars).where(F.forall("past_30", quality.finite))
-    fitted = fc.spread_for_fitting(windows.select("symbol", "last_bar_ts", "past_30"), ["symbol", "last_bar_ts"])
+    windows.select("symbol", "last_bar_ts", "past_30").write.mode("overwrite").parquet(f"{out}/windows")
+    windows = spark.read.parquet(f"{out}/windows")
+    n = windows.count()         # decides how many tasks fit and score
+    fitted = fc.spread_for_fitting(windows, ["symbol", "last_bar_ts"], n_rows=n)
     forecasts = fitted.select(
         "symbol", "last_bar_ts", F.array_repeat(F.element_at("past_30", -1), HORIZON).alias("last"),
         fc.drift(F.col("past_30"), HORIZON).alias("drift"),
         fc.arima_fit(F.col("past_30"), HORIZON, MIN_HISTORY)["forecast"].alias("auto"))
-    errors = quality.step_errors(forecasts, bars, ["last", "drift", "auto"])
+    errors = quality.step_errors(forecasts, bars, ["last", "drift", "auto"], n_steps=n * HORIZON)
     return errors.select("symbol", "h", "n", "mae_last", "mae_drift", "mae_auto", F.col("failed_auto").alias("n_failed"))
 
 

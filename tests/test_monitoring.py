@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from barforge.config import run_folder
-from barforge.operators import merge, messages, minutes, quality
+from barforge.operators import forecast, merge, messages, minutes, quality
 from barforge.plans import forecasts, monitoring, serving, ticks
 from barforge.sources.live import Topic
 from barforge.sources.topics import read_table
+from tests import fixtures
 from tests.conftest import data_dir
 
 SECOND = dt.timedelta(seconds=1)
@@ -80,6 +81,20 @@ def test_backtest(spark, folder, closes):
         assert 0 <= r.n_failed <= r.n and (r.mae_auto is None) == (r.n_failed == r.n)
 
 
+def test_backtest_has_more_tasks_for_more_windows(spark, monkeypatch):
+    """What a task sorts grows with its forecast steps, so each gets a bounded number of them."""
+    monkeypatch.setattr(forecast, "FIT_ROWS", 1)
+    monkeypatch.setattr(quality, "TASK_STEPS", 10)
+    folder = run_folder(spark, "eighty-bars")
+    # Trades made up for the test, one a second.
+    trades = [fixtures.tick_json("X", 10.0 + i % 7, 1.0, fixtures.T0 + 1000 * i, i) for i in range(80)]
+    fixtures.messages(spark, trades).write.parquet(f"{folder}/tick_msgs.parquet")
+    errors = monitoring.forecast_backtest(spark, folder)        # 51 windows of 30 steps
+    plan = errors._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(", 51), REPARTITION_BY_NUM") == 1 and plan.count(", 153), REPARTITION_BY_NUM") == 2
+    assert {r.h: r.n for r in errors.collect()} == {h: 51 - h for h in range(1, 31)}
+
+
 @pytest.mark.parametrize("block", [7, 1440])
 def test_every_minute(spark, monkeypatch, block):
     monkeypatch.setattr(minutes, "BLOCK_MINUTES", block)
